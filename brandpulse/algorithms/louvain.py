@@ -101,8 +101,10 @@ def _one_level(edges: DataFrame, nodes: DataFrame, two_m: float, max_iter: int)
             def updating(vid, r=r, b=b):
                 return portable_hash(vid, r) % 2 == b
 
-            step = cut_lineage(_move_step(edges, nodes, m, updating))
-            n_moved = step.filter("moved").count()
+            step, seen = cut_lineage(
+                _move_step(edges, nodes, m, updating), {"moved": F.sum(F.col("moved").cast("long"))}
+            )
+            n_moved = seen["moved"] or 0
             if n_moved == 0:
                 continue
             candidate = step.select("vid", "k", "comm")

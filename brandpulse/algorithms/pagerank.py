@@ -32,14 +32,15 @@ def pagerank(
             .groupBy("dst")
             .agg(F.sum(F.col("score") / F.col("outdeg")).alias("_in"))
         )
-        step = cut_lineage(
+        step, seen = cut_lineage(
             scores.join(received.withColumnRenamed("dst", "vid"), "vid", "left").select(
                 "vid",
                 (F.lit(base) + F.lit(damping) * F.coalesce("_in", F.lit(0.0))).alias("new"),
                 "score",
-            )
+            ),
+            {"changed": F.sum((F.col("new") != F.col("score")).cast("long"))},
         )
-        changed = step.filter(F.col("new") != F.col("score")).count()
+        changed = seen["changed"] or 0
         scores = step.select("vid", F.col("new").alias("score"))
         if changed == 0:
             break

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,9 +20,10 @@ PAGERANK_ITERATIONS = 20
 
 
 def materialized_log_graph(spark: SparkSession, tables_dir: str) -> PostGraph:
-    """The log graph with every table checkpointed, for jobs that read it many times."""
+    """The log graph with its tables kept in memory and on disk, for jobs that read them many
+    times.  They are a deterministic function of the log, so a lost block is recomputed."""
     graph = common.log_graph(spark, tables_dir)
-    return PostGraph(**{name: cut_lineage(df) for name, df in graph.tables().items()})
+    return PostGraph(**{name: df.persist(StorageLevel.MEMORY_AND_DISK) for name, df in graph.tables().items()})
 
 
 def _post_vid(col: str = "post_id"):

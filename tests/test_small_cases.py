@@ -84,9 +84,10 @@ def test_publish_replaces_and_keeps_on_empty(spark):
 
 
 def test_number_rows_is_dense_and_ordered(spark):
-    df = spark.range(0, 1000, 1, 7).select((F.lit(999) - F.col("id")).alias("k"))
+    # A permutation of 0..19999 spread over 13 input partitions of uneven content.
+    df = spark.range(0, 20000, 1, 13).select(((F.col("id") * 7919) % 20000).alias("k"))
     numbered = tables.number_rows(df, ["k"]).collect()
-    assert sorted(r._id for r in numbered) == list(range(1000))
+    assert sorted(r._id for r in numbered) == list(range(20000))
     assert all(r._id == r.k for r in numbered)
 
 
