@@ -38,8 +38,9 @@ def undirected_edges(edges: DataFrame, weight_col: str | None = None) -> DataFra
     return both.groupBy("src", "dst").agg(F.sum("w").alias("w"))
 
 
-def modularity(edges: DataFrame, communities: DataFrame) -> float:
-    """Modularity of ``communities`` ``(vid, comm)`` on a symmetric edge list ``(src, dst, w)``."""
+def modularity(edges: DataFrame, communities: DataFrame, two_m: float | None = None) -> float:
+    """Modularity of ``communities`` ``(vid, comm)`` on a symmetric edge list ``(src, dst, w)``
+    whose weights sum to ``two_m`` (computed when not given).  One pass over the edges."""
     c = communities.select("vid", "comm")
     tagged = edges.join(c.withColumnRenamed("vid", "src").withColumnRenamed("comm", "cs"), "src").join(
         c.withColumnRenamed("vid", "dst").withColumnRenamed("comm", "cd"), "dst"
@@ -47,7 +48,8 @@ def modularity(edges: DataFrame, communities: DataFrame) -> float:
     per_comm = tagged.groupBy("cs").agg(
         F.sum("w").alias("tot"), F.sum(F.when(F.col("cs") == F.col("cd"), F.col("w")).otherwise(0.0)).alias("inside")
     )
-    two_m = edges.agg(F.sum("w")).first()[0] or 0.0
+    if two_m is None:
+        two_m = edges.agg(F.sum("w")).first()[0] or 0.0
     if two_m == 0:
         return 0.0
     row = per_comm.agg(
@@ -93,7 +95,7 @@ def _move_step(edges: DataFrame, nodes: DataFrame, m: float, updating) -> DataFr
 
 def _one_level(edges: DataFrame, nodes: DataFrame, two_m: float, max_iter: int) -> tuple[DataFrame, int]:
     m = two_m / 2.0
-    current_q = modularity(edges, nodes)
+    current_q = modularity(edges, nodes, two_m)
     total_moves = 0
     for r in range(1, max_iter + 1):
         moves = 0
@@ -108,7 +110,7 @@ def _one_level(edges: DataFrame, nodes: DataFrame, two_m: float, max_iter: int)
             if n_moved == 0:
                 continue
             candidate = step.select("vid", "k", "comm")
-            q = modularity(edges, candidate)
+            q = modularity(edges, candidate, two_m)
             if q < current_q - MODULARITY_SLACK:
                 continue
             nodes, current_q = candidate, q

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,8 @@ from brandpulse.session import new_run_folder
 from brandpulse.sources.catalog import read_table
 from brandpulse.sources.feed import parse_posts
 
+log = logging.getLogger(__name__)
+
 
 def parse_feed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed posts from the raw lines; the rejects are written to a quarantine table."""
@@ -54,7 +58,8 @@ def backfill_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def load_document_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append every raw line that is a JSON object to the document collection."""
     store = create_table(spark, new_run_folder(spark, "documents"), read_table(spark, tables_dir, "doc_store"))
-    stored, _failed = append_documents(store, common.feed_lines(spark, tables_dir))
+    stored, failed = append_documents(store, common.feed_lines(spark, tables_dir))
+    log.info("document collection %s: %d lines could not be stored", store.root, failed)
     return stored.select(F.col("doc_id").alias("line_id"), "doc")
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,8 @@ from brandpulse.plans.feed import document_store
 from brandpulse.session import new_run_folder
 from brandpulse.sources.catalog import read_table
 
+log = logging.getLogger(__name__)
+
 DELETE_LANG = "und"
 DELETE_RANGE = 100
 SNAPSHOT_ORDER = ["ts", "id", "company_pos", "retweet_count"]
@@ -26,7 +30,8 @@ def preview_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def delete_documents_where(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Delete the documents whose top-level ``lang`` is 'und' and read the rest back."""
     store = document_store(spark, tables_dir)
-    tables.delete_where(store, tables.document_path("doc", "$.lang") == F.lit(DELETE_LANG))
+    version, deleted = tables.delete_where(store, tables.document_path("doc", "$.lang") == F.lit(DELETE_LANG))
+    log.info("document collection %s version %d: %d documents deleted", store.root, version, deleted)
     return store.read().select("doc_id", "stored_at", "doc")
 
 
