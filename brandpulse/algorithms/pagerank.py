@@ -8,6 +8,7 @@ iteration changes no score, which is exact: from then on every iteration repeats
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,10 +23,10 @@ def pagerank(
     base = round(1.0 - damping, 12)
     links = edges.select("src", "dst").distinct()
     out_degree = links.groupBy("src").agg(F.count(F.lit(1)).alias("outdeg"))
-    weighted = cut_lineage(
-        links.join(out_degree, "src").select("src", "dst", "outdeg")
-    )
-    scores = cut_lineage(vertices.select("vid").distinct().withColumn("score", F.lit(base)))
+    # The weighted edges never change, so they are kept in memory and on disk; only the
+    # scores, which every iteration rewrites, are cut from their lineage.
+    weighted = links.join(out_degree, "src").select("src", "dst", "outdeg").persist(StorageLevel.MEMORY_AND_DISK)
+    scores = vertices.select("vid").distinct().withColumn("score", F.lit(base))
     for _ in range(iterations):
         received = (
             weighted.join(scores.select(F.col("vid").alias("src"), "score"), "src")
@@ -44,4 +45,5 @@ def pagerank(
         scores = step.select("vid", F.col("new").alias("score"))
         if changed == 0:
             break
+    weighted.unpersist()
     return scores
