@@ -10,6 +10,7 @@ from brandpulse.algorithms import modularity
 from brandpulse.algorithms.louvain import undirected_edges
 from brandpulse.operators import analytics
 from brandpulse.plans import algorithms, common, graph, mentions, posts
+from tests.compare import norm
 
 
 @pytest.fixture(scope="module")
@@ -150,3 +151,31 @@ def test_results_do_not_depend_on_partitioning(spark, tables_dir):
         assert results[0] == results[1]
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def _table_rows(df):
+    return sorted(tuple(norm(v) for v in r) for r in df.collect())
+
+
+def test_merge_and_prune_are_idempotent(spark, data_root):
+    from brandpulse.operators import graph as g
+
+    log = common.mention_log(spark, f"{data_root}/sf0.001")
+    first, later = log.filter("batch_id < 17280"), log.filter("batch_id >= 17280")
+    once = g.merge_graph(g.build_graph(first), later)
+    twice = g.merge_graph(once, later)
+    for name in ("post", "hashtag", "contains", "about", "company"):
+        assert _table_rows(getattr(once, name)) == _table_rows(getattr(twice, name)), name
+    pruned = g.prune_graph(g.build_graph(log))
+    again = g.prune_graph(pruned)
+    for name in ("hashtag", "contains", "about"):
+        assert _table_rows(getattr(pruned, name)) == _table_rows(getattr(again, name)), name
+
+
+def test_probabilities_sum_to_one_and_cooccurrence_is_symmetric(spark, data_root):
+    g = common.log_graph(spark, f"{data_root}/sf0.001")
+    for r in analytics.hashtag_probabilities(g).collect():
+        assert r.prob_1 + r.prob_0 == pytest.approx(1.0)
+    edges = {(r.src, r.dst): r.weight for r in analytics.cooccurrence_graph(g).collect()}
+    assert all(edges[(d, s)] == w for (s, d), w in edges.items())
+    assert all(s != d for s, d in edges)
