@@ -94,15 +94,17 @@ def trending_companies(graph: PostGraph) -> DataFrame:
     )
 
 
-def hashtag_token_counts(texts: DataFrame, text_col: str = "text") -> DataFrame:
+def hashtag_token_counts(texts: DataFrame, text_col: str = "text", k: int | None = None) -> DataFrame:
     """Counts of the '#'-tokens of raw text split on spaces only, most frequent first, then by
-    token.  Case, punctuation and line breaks make distinct tokens."""
-    return (
+    token; the first ``k`` when given.  Case, punctuation and line breaks make distinct
+    tokens."""
+    counts = (
         texts.select(F.explode(hashtag_tokens(F.col(text_col))).alias("token"))
         .groupBy("token")
         .agg(F.count(F.lit(1)).alias("count"))
         .orderBy(F.desc("count"), "token")
     )
+    return counts.limit(k) if k is not None else counts
 
 
 def normalize_sentiment(graph: PostGraph) -> DataFrame:

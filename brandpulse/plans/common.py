@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from brandpulse.operators.graph import PostGraph, build_graph, prune_graph
-from brandpulse.sources.catalog import read_table
+from brandpulse.sources.catalog import read_table, spread
 
 # The instant whose five-minute window the serving-table jobs publish.
 SNAPSHOT_AS_OF = "2026-03-03 15:00:00"
@@ -17,7 +17,9 @@ REBUILD_COMPANY = "zentro"
 
 
 def posts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "posts")
+    """The post table, spread over the cores when it is stored too narrowly for the per-row
+    parsing and scoring that follow."""
+    return spread(read_table(spark, tables_dir, "posts"))
 
 
 def mention_log(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -33,7 +35,8 @@ def lexicon(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def feed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "feed_lines")
+    """The raw lines, spread like the post table."""
+    return spread(read_table(spark, tables_dir, "feed_lines"))
 
 
 def log_graph(spark: SparkSession, tables_dir: str) -> PostGraph:

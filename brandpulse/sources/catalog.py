@@ -26,3 +26,18 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str, schema, max_fi
         .option("maxFilesPerTrigger", max_files)
         .parquet(tables_dir)
     )
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a narrow input over the cluster's cores before per-row heavy work.
+
+    A table stored as one small file is scanned as one task, which would leave parsing and
+    scoring on a single core.  When ``df`` has fewer partitions than the default parallelism
+    its rows are dealt round-robin over that many; an input that is already split (any large
+    table) is returned unchanged, so no shuffle is added at scale.
+    """
+    spark = df.sparkSession
+    target = min_partitions or spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
