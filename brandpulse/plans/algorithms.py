@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,10 +19,11 @@ PAGERANK_ITERATIONS = 20
 
 
 def materialized_log_graph(spark: SparkSession, tables_dir: str) -> PostGraph:
-    """The log graph with its tables kept in memory and on disk, for jobs that read them many
-    times.  They are a deterministic function of the log, so a lost block is recomputed."""
+    """The log graph with every table written to the shared checkpoint folder, for jobs that
+    read it many times.  Written rather than cached, so nothing is left pinned in executor
+    memory once the caller has read the result."""
     graph = common.log_graph(spark, tables_dir)
-    return PostGraph(**{name: df.persist(StorageLevel.MEMORY_AND_DISK) for name, df in graph.tables().items()})
+    return PostGraph(**{name: cut_lineage(df) for name, df in graph.tables().items()})
 
 
 def _post_vid(col: str = "post_id"):
@@ -49,8 +49,9 @@ def hashtag_communities(graph: PostGraph) -> DataFrame:
 
 
 def label_propagation_communities(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each hashtag's community from label propagation over the post-hashtag edges."""
-    return hashtag_communities(materialized_log_graph(spark, tables_dir))
+    """Each hashtag's community from label propagation over the post-hashtag edges.  The
+    graph is read once before the loop, so it is not materialized."""
+    return hashtag_communities(common.log_graph(spark, tables_dir))
 
 
 def community_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -83,19 +84,19 @@ def propagated_labels(graph: PostGraph) -> tuple[DataFrame, DataFrame]:
 
 def propagate_hashtag_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hashtag sentiment labels spread over the co-occurrence graph, by label then name."""
-    _, final = propagated_labels(materialized_log_graph(spark, tables_dir))
+    _, final = propagated_labels(common.log_graph(spark, tables_dir))
     return final.orderBy("label", "name")
 
 
 def label_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each hashtag's label before and after propagation, by name."""
-    initial, final = propagated_labels(materialized_log_graph(spark, tables_dir))
+    initial, final = propagated_labels(common.log_graph(spark, tables_dir))
     return analytics.label_transitions(initial, final)
 
 
 def hashtag_sentiment_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Prepare, propagate and export hashtag labels as a CSV file with a header."""
-    initial, final = propagated_labels(materialized_log_graph(spark, tables_dir))
+    initial, final = propagated_labels(common.log_graph(spark, tables_dir))
     transitions = analytics.label_transitions(initial, final)
     path = new_run_folder(spark, "hashtag-labels-csv")
     transitions.write.option("header", True).csv(path)
@@ -131,7 +132,7 @@ def graph_scores(graph: PostGraph) -> DataFrame:
 
 def pagerank_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """PageRank of every vertex of the log graph, twenty iterations."""
-    return graph_scores(materialized_log_graph(spark, tables_dir))
+    return graph_scores(common.log_graph(spark, tables_dir))
 
 
 def popular_hashtags(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -157,7 +158,7 @@ def modularity_communities(graph: PostGraph) -> DataFrame:
 
 def louvain_communities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each hashtag's modularity community over the post-hashtag graph."""
-    return modularity_communities(materialized_log_graph(spark, tables_dir))
+    return modularity_communities(common.log_graph(spark, tables_dir))
 
 
 def louvain_community_report(spark: SparkSession, tables_dir: str) -> DataFrame:
