@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from brandpulse.operators import enrich
 from brandpulse.operators import graph as g
 from brandpulse.operators.graph_store import GraphStore
-from brandpulse.sources.feed import parse_posts, read_post_lines
+from brandpulse.sources.feed import parse_posts, read_posts
 
 
 def rebuild_graph(
@@ -32,7 +32,7 @@ def rebuild_graph_from_file(
     """The same rebuild from a JSON-lines post file; first-seen order is event time."""
     store = GraphStore(spark, store_path)
     store.clear()
-    posts, _ = parse_posts(read_post_lines(spark, posts_path))
+    posts, _ = parse_posts(read_posts(spark, posts_path))
     mentions = enrich.to_mentions(posts, None, lexicon, hashtags_col="hashtags", company=company)
     graph = g.prune_graph(g.build_graph(mentions), min_posts)
     return store.write(graph)

@@ -4,7 +4,7 @@ from brandpulse.sources.catalog import read_table
 from brandpulse.sources.feed import (
     parse_posts,
     parsed_lines,
-    read_post_lines,
+    read_posts,
     read_post_stream,
     reject_lines,
 )
@@ -12,7 +12,7 @@ from brandpulse.sources.feed import (
 __all__ = [
     "parse_posts",
     "parsed_lines",
-    "read_post_lines",
+    "read_posts",
     "read_post_stream",
     "read_table",
     "reject_lines",

@@ -101,3 +101,11 @@ def test_louvain_recovers_two_cliques(spark):
     assert {communities[x] for x in b} == {"b1"}
     q = modularity(undirected_edges(e), louvain(v, e).withColumnRenamed("community", "comm"))
     assert q == pytest.approx(11 / 26)
+
+
+def test_publish_can_empty_the_table_when_asked(spark):
+    store = VersionedTable(spark, new_run_folder(spark, "publish-empty-test"))
+    rows = spark.createDataFrame([("a", 0.5)], "Company string, Sentiment double")
+    tables.publish_snapshot(store, rows)
+    tables.publish_snapshot(store, rows.limit(0), keep_on_empty=False)
+    assert store.read().count() == 0
