@@ -82,3 +82,23 @@ def scale_settings(input_bytes: int, partition_bytes: int = 256 << 20, max_parti
         "spark.sql.shuffle.partitions": str(width),
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * partition_bytes),
     }
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on the storage the session reads from.
+
+    Asks the Hadoop file system for the path; where that API is not reachable from Python
+    (a remote session), it tries to read the path's schema instead.
+    """
+    jvm = getattr(spark, "_jvm", None)
+    jsc = getattr(spark, "_jsc", None)
+    if jvm is not None and jsc is not None:
+        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+        return bool(hadoop_path.getFileSystem(jsc.hadoopConfiguration()).exists(hadoop_path))
+    try:
+        spark.read.parquet(path).schema
+        return True
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+            return False
+        raise

@@ -109,3 +109,22 @@ def test_publish_can_empty_the_table_when_asked(spark):
     tables.publish_snapshot(store, rows)
     tables.publish_snapshot(store, rows.limit(0), keep_on_empty=False)
     assert store.read().count() == 0
+
+
+def test_graph_compaction_keeps_content(spark, data_root):
+    from brandpulse.operators import graph as g
+    from brandpulse.operators.graph_store import GraphStore
+    from brandpulse.plans import common
+    from tests.compare import norm
+
+    log = common.mention_log(spark, f"{data_root}/sf0.001")
+    store = GraphStore(spark, new_run_folder(spark, "compact-test"))
+    for b in range(3):
+        store.merge(log.filter(F.col("batch_id") % 3 == b))
+    before = {n: sorted(tuple(norm(v) for v in r) for r in df.collect()) for n, df in store.read().tables().items()}
+    assert store.segment_count() == 15
+    store.compact()
+    assert store.segment_count() == 5
+    after = {n: sorted(tuple(norm(v) for v in r) for r in df.collect()) for n, df in store.read().tables().items()}
+    assert before == after
+    assert g.hashtag_summary(store.read()).count() == len(after["hashtag"])
