@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,18 +58,28 @@ def prune_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def build_graph_from_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Build, prune and store the graph of the mention log; report its hashtags."""
+    """Build, prune and store the graph of the mention log; report its hashtags.
+
+    The hashtagged log rows feed all five tables, so they are cached for the duration of
+    the write (which is eager) and released afterwards."""
     store = GraphStore(spark, new_run_folder(spark, "log-graph"))
-    store.write(common.log_graph(spark, tables_dir))
+    rows = g.graph_rows(common.mention_log(spark, tables_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        store.write(g.prune_graph(g.build_graph(rows)))
+    finally:
+        rows.unpersist()
     return g.hashtag_summary(store.read())
 
 
 def graph_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the unpruned graph of the first day's batches, then merge the later batches."""
-    log = common.mention_log(spark, tables_dir)
+    log = g.graph_rows(common.mention_log(spark, tables_dir)).persist(StorageLevel.MEMORY_AND_DISK)
     store = GraphStore(spark, new_run_folder(spark, "merged-graph"))
-    store.write(g.build_graph(log.filter(F.col("batch_id") < common.MERGE_FROM_BATCH)))
-    store.merge(log.filter(F.col("batch_id") >= common.MERGE_FROM_BATCH))
+    try:
+        store.write(g.build_graph(log.filter(F.col("batch_id") < common.MERGE_FROM_BATCH)))
+        store.merge(log.filter(F.col("batch_id") >= common.MERGE_FROM_BATCH))
+    finally:
+        log.unpersist()
     return g.hashtag_summary(store.read())
 
 
