@@ -128,3 +128,17 @@ def test_graph_compaction_keeps_content(spark, data_root):
     after = {n: sorted(tuple(norm(v) for v in r) for r in df.collect()) for n, df in store.read().tables().items()}
     assert before == after
     assert g.hashtag_summary(store.read()).count() == len(after["hashtag"])
+
+
+def test_document_compaction_remembers_stored_batches(spark):
+    store = VersionedTable(spark, new_run_folder(spark, "docs-compact-test"))
+    for b in range(3):
+        lines = spark.createDataFrame([(b * 10 + i, f'{{"k":{b}}}') for i in range(2)], "line_id long, value string")
+        tables.append_documents(store, lines, batch_id=b)
+    store.compact()
+    assert len(store._head()["segments"]) == 1
+    again = spark.createDataFrame([(20, '{"k":2}'), (21, '{"k":2}')], "line_id long, value string")
+    tables.append_documents(store, again, batch_id=2)
+    assert store.read().count() == 6
+    tables.append_documents(store, again.selectExpr("line_id + 10 as line_id", "value"), batch_id=3)
+    assert store.read().count() == 8
