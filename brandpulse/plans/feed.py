@@ -42,7 +42,7 @@ def write_mention_table(mentions: DataFrame, path: str) -> None:
 
 
 def read_mention_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).drop("event_date", "batch")
+    return spark.read.parquet(path).drop("event_date", "event_slot", "batch")
 
 
 def backfill_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
