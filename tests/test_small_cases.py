@@ -142,3 +142,14 @@ def test_document_compaction_remembers_stored_batches(spark):
     assert store.read().count() == 6
     tables.append_documents(store, again.selectExpr("line_id + 10 as line_id", "value"), batch_id=3)
     assert store.read().count() == 8
+
+
+def test_spread_only_widens_narrow_inputs(spark):
+    from brandpulse.sources.catalog import spread
+
+    cores = spark.sparkContext.defaultParallelism
+    narrow = spark.range(0, 100, 1, 1)
+    assert spread(narrow).rdd.getNumPartitions() == cores
+    wide = spark.range(0, 100, 1, cores + 3)
+    assert spread(wide) is wide
+    assert sorted(r.id for r in spread(narrow).collect()) == list(range(100))
