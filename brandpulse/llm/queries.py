@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brandpulse.llm.byte_bpe import decode_ids, encode_text, token_count
+from brandpulse.llm.inner_products import largest_products
 from brandpulse.llm.languages import held_out, identify_languages, learn_languages
 from brandpulse.llm.licenses import find_licenses, known_licenses
 from brandpulse.llm.mixing import words_taken
@@ -15,6 +16,7 @@ from brandpulse.llm.near_duplicates import near_duplicate_classes
 from brandpulse.llm.passages import shared_passages
 from brandpulse.llm.token_counts import token_counts
 from brandpulse.llm.url_rules import judge_urls
+from brandpulse.llm.vector_duplicates import near_duplicate_vectors
 from brandpulse.llm.workers import share_import_path
 from brandpulse.sources.catalog import read_table
 
@@ -85,3 +87,13 @@ def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of every document a mix with weights 5, 2 and 1 takes."""
     return words_taken(_table(spark, tables_dir, "documents"))
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five embeddings with the largest inner product for every fiftieth embedding."""
+    return largest_products(_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links, component and keeper of all embeddings at a cosine of 0.9."""
+    return near_duplicate_vectors(_table(spark, tables_dir, "embeddings"))
