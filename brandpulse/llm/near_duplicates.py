@@ -113,9 +113,9 @@ def near_duplicate_classes(
     coordinates a pair at 0.8 is found with a probability of 0.9996.
 
     Texts with the same words are grouped by digest first and go on as one.  In each bucket of
-    colliding documents, all are compared with the smallest.  Only documents that this leaves
-    in another component than the bucket's smallest are then compared with the bucket's other
-    components, so a large group of copies costs one comparison per copy.
+    colliding documents, all are compared with a hub, the one that meets the most others.  Only
+    documents that this leaves in another component than the hub are then compared with the
+    bucket's other components, so a large group of copies costs about one comparison per copy and band.
 
     A null text, or one without words, is a class of its own.  Rows with the same id count as one
     document that has all their links; each returns a row, all marked alike.  A null id is
@@ -144,22 +144,31 @@ def near_duplicate_classes(
     texts = cut_lineage(texts.agg(F.min("id").alias("first"), F.min("bands").alias("bands")))
 
     members = texts.select(F.col("first").alias("id"), F.explode("bands").alias("band"))
-    buckets = members.groupBy("band").agg(F.min("id").alias("hub"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    members = cut_lineage(members.join(buckets, "band"))
-    links = _similar_pairs(members.select("id", F.col("hub").alias("other")), docs, similarity, shingle_words)
-    linked = connected_components(links.toDF("a", "b"))
-
-    # Buckets of three or more may hold links between documents that are unlike the smallest.
-    crowded = members.where("n > 2").join(linked.withColumnRenamed("node", "id"), "id", "left")
-    crowded = crowded.withColumn("component", F.coalesce("component", "id"))
+    crowds = members.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    members = cut_lineage(members.join(crowds, "band"))
+    # The document that meets the most others is likely the one the others were copied from.
+    met = members.groupBy("id").agg(F.sum("n").alias("met"))
+    hubs = members.join(met, "id").groupBy("band").agg(F.max_by("id", F.struct("met", "id")).alias("hub"))
+    members = cut_lineage(members.join(hubs, "band"))
+    sets = _shingle_sets(docs, members.select("id").distinct(), shingle_words)
+    compared = _compared(members.select("id", F.col("hub").alias("other")), sets)
+    linked = connected_components(_links(compared, similarity))
+
+    # Buckets of three or more may hold links between documents that are unlike the hub.  One
+    # minus the similarity is a metric: documents cannot be linked if their distances from
+    # the hub differ by more than a link may be long.
+    crowded = members.where("n > 2 AND id <> hub").join(linked.withColumnRenamed("node", "id"), "id", "left")
+    crowded = crowded.join(compared.withColumnRenamed("other", "hub"), ["id", "hub"])
     hubs = linked.select(F.col("node").alias("hub"), F.col("component").alias("hub_component"))
-    crowded = crowded.join(hubs, "hub", "left").where("id <> hub")
-    crowded = cut_lineage(crowded.withColumn("apart", F.col("component") != F.coalesce("hub_component", "hub")))
-    apart = crowded.where("apart").select("band", F.col("id").alias("other"), F.col("component").alias("other_component"))
-    rest = crowded.join(apart, "band").where("component <> other_component AND (NOT apart OR id < other)")
-    more = _similar_pairs(rest.select("id", "other"), docs, similarity, shingle_words)
-    merged = linked.toDF("a", "b").union(more.toDF("a", "b"))
-    linked = connected_components(merged)
+    crowded = crowded.join(hubs, "hub", "left").select(
+        "band", "id", F.coalesce("component", "id").alias("component"), "similarity", F.coalesce("hub_component", "hub").alias("hub_component")
+    )
+    crowded = cut_lineage(crowded.withColumn("apart", F.col("component") != F.col("hub_component")).drop("hub_component"))
+    apart = crowded.where("apart").select("band", *[F.col(name).alias(f"other_{name}") for name in ("id", "component", "similarity")])
+    near = F.abs(F.col("similarity") - F.col("other_similarity")) <= 1 - similarity + 1e-9
+    rest = crowded.join(apart, "band").where("component <> other_component AND (NOT apart OR id < other_id)").where(near)
+    more = _compared(rest.select("id", F.col("other_id").alias("other")), sets)
+    linked = connected_components(linked.toDF("a", "b").union(_links(more, similarity)))
 
     classes = texts.join(linked, texts["first"] == linked["node"], "left")
     classes = classes.select("digest", F.coalesce("component", "first").alias("class_id"))
@@ -168,10 +177,15 @@ def near_duplicate_classes(
     return result.withColumn("kept", F.col(id_col).eqNullSafe(F.col("class_id")))
 
 
-def _similar_pairs(pairs: DataFrame, docs: DataFrame, similarity: float, size: int) -> DataFrame:
-    """The pairs ``id``, ``other`` whose shingle sets are similar enough, in a written table."""
-    pairs = cut_lineage(pairs.where("id <> other").distinct())
-    wanted = pairs.select("id").union(pairs.select("other")).distinct()
+def _links(compared: DataFrame, similarity: float) -> DataFrame:
+    return compared.where(F.col("similarity") >= similarity).select(F.col("id").alias("a"), F.col("other").alias("b"))
+
+
+def _shingle_sets(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
+    """The packed shingles of the wanted documents: ``id`` and ``shingles``, in a written table.
+
+    The join is a sort-merge join at every size, so that the plan does not change as the input grows.
+    """
 
     def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -181,25 +195,27 @@ def _similar_pairs(pairs: DataFrame, docs: DataFrame, similarity: float, size: i
                 packed = [shingles[a:b].tobytes() for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
                 yield pd.DataFrame({"id": batch["id"].iloc[part].to_numpy(), "shingles": packed})
 
-    id_type = docs.schema["id"].dataType
-    texts = docs.join(wanted, "id", "left_semi")
-    schema = T.StructType([T.StructField("id", id_type), T.StructField("shingles", T.BinaryType())])
-    found = cut_lineage(texts.mapInPandas(sets, schema))
-    both = pairs.join(found, "id").join(found.toDF("other", "other_shingles"), "other")
-    return cut_lineage(keep_similar(both, similarity))
+    texts = docs.join(wanted.hint("merge"), "id", "left_semi")
+    return cut_lineage(texts.mapInPandas(sets, T.StructType([docs.schema["id"], T.StructField("shingles", T.BinaryType())])))
+
+
+def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs ``id``, ``other`` with the ``similarity`` of their shingle sets, in a written table."""
+    pairs = cut_lineage(pairs.where("id <> other").distinct())
+    return cut_lineage(with_similarity(pairs.join(sets, "id").join(sets.toDF("other", "other_shingles"), "other")))
 
 
-def keep_similar(pairs: DataFrame, similarity: float) -> DataFrame:
-    """The pairs ``id``, ``other`` whose packed ``shingles`` and ``other_shingles`` are similar enough."""
+def with_similarity(pairs: DataFrame) -> DataFrame:
+    """``id``, ``other`` and the Jaccard similarity of the packed ``shingles`` and ``other_shingles``."""
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            kept = []
+            found = []
             for one, two in zip(batch["shingles"], batch["other_shingles"], strict=True):
                 one, two = np.frombuffer(one, np.uint64), np.frombuffer(two, np.uint64)
                 union = np.unique(np.concatenate([one, two])).size
-                kept.append(one.size + two.size - union >= similarity * union)
-            yield batch.loc[kept, ["id", "other"]]
+                found.append((one.size + two.size - union) / max(union, 1))
+            yield batch[["id", "other"]].assign(similarity=found)
 
-    schema = T.StructType([pairs.schema["id"], pairs.schema["other"]])
+    schema = T.StructType([pairs.schema["id"], pairs.schema["other"], T.StructField("similarity", T.DoubleType())])
     return pairs.select("id", "other", "shingles", "other_shingles").mapInPandas(compare, schema)

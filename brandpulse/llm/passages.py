@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from brandpulse.algorithms.lineage import cut_lineage
 from brandpulse.llm.components import connected_components
 from brandpulse.llm.hashing import mix, shingle_hashes, text_slices, word_hashes
-from brandpulse.llm.near_duplicates import keep_similar
+from brandpulse.llm.near_duplicates import with_similarity
 
 SHINGLE = 5
 _WORD = re.compile(r"[^\x20\x09-\x0d]+")
@@ -106,8 +106,8 @@ def shared_passages(
     other = F.struct(F.col("hub.doc").alias("doc"), F.col("hub.start").alias("start"))
     pairs = cut_lineage(pairs.select(place.alias("id"), other.alias("other"), (F.col("digest") == F.col("hub.digest")).alias("same")).distinct())
     unsure = pairs.where("NOT same").select("id", "other")
-    near = keep_similar(_with_shingles(unsure, docs, window), similarity)
-    links = pairs.where("same").select("id", "other").union(near)
+    near = with_similarity(_with_shingles(unsure, docs, window)).where(F.col("similarity") >= similarity)
+    links = pairs.where("same").select("id", "other").union(near.select("id", "other"))
     classes = connected_components(links.toDF("a", "b"))
 
     later = classes.where("node.doc <> component.doc")
