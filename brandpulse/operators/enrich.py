@@ -19,9 +19,10 @@ from brandpulse.functions.text import date_key, keyword_tokens, post_timestamp,
 MAX_INLINE_COMPANIES = 10_000
 
 
-def watch_list(watchlist: DataFrame, max_rows: int = MAX_INLINE_COMPANIES) -> list[tuple[int, str]] | None:
+def watch_list(watchlist: DataFrame, max_rows: int | None = None) -> list[tuple[int, str]] | None:
     """The ``(position, company)`` pairs of a watch-list table in position order, or None if
     it is too long to inline."""
+    max_rows = MAX_INLINE_COMPANIES if max_rows is None else max_rows
     rows = watchlist.select("position", "company").limit(max_rows + 1).collect()
     if len(rows) > max_rows:
         return None
@@ -45,6 +46,31 @@ def track_filter(
     return posts.filter(F.col(lang_col).isin(list(langs)) & tracked)
 
 
+def track_watched(
+    posts: DataFrame,
+    watchlist: DataFrame,
+    key_cols: Sequence[str],
+    langs: Sequence[str] = ("en",),
+    text_col: str = "text",
+    lang_col: str = "lang",
+) -> DataFrame:
+    """:func:`track_filter` with the companies of a watch-list table as keywords.
+
+    A list too long to inline is joined with the distinct words of each text instead;
+    ``key_cols`` identify a row of ``posts`` for that.
+    """
+    companies = watch_list(watchlist)
+    if companies is not None:
+        return track_filter(posts, [name for _, name in companies], langs, text_col, lang_col)
+    posts = posts.filter(F.col(lang_col).isin(list(langs)))
+    keys = {name: F.col(name).alias(f"_key_{name}") for name in key_cols}
+    words = posts.select(*keys.values(), F.explode(F.array_distinct(keyword_tokens(F.col(text_col)))).alias("_word"))
+    names = watchlist.select(F.lower("company").alias("_word")).distinct()
+    named = words.join(names, "_word", "left_semi").drop("_word").distinct()
+    same_row = [F.col(name).eqNullSafe(F.col(f"_key_{name}")) for name in key_cols]
+    return posts.join(named, same_row, "left_semi")
+
+
 def _company_structs(companies: Sequence[tuple[int, str]]) -> Column:
     return F.array(
         *[
@@ -67,7 +93,7 @@ def tag_companies(
     watchlist: DataFrame,
     text_col: str = "text",
     key_cols: Sequence[str] | None = None,
-    max_inline: int = MAX_INLINE_COMPANIES,
+    max_inline: int | None = None,
 ) -> DataFrame:
     """One row per post and watched company named in its text: the post's columns plus
     ``company`` and ``company_pos``.
@@ -181,28 +207,29 @@ def to_mentions(
     ready ``hashtags_col`` of bare tag texts.  Each post is tagged first, so that only posts
     naming a company are scored, and scored once however many companies it names.  With a
     fixed ``company`` instead of a watch list, every post gets that company.
+    With a watch list or lexicon too long to inline, ``keep`` must identify a post row.
     Columns: ``keep``, then id, company, company_pos, sentiment, retweet_count, date, time,
     ts and hashtags (with '#').
     """
+    keys = list(keep) or None
     if hashtags_col is not None:
         tagged_posts = posts.withColumn("_hashtags", prefix_hashtags(F.col(hashtags_col)))
     else:
         tagged_posts = extract_hashtags(posts, out_col="_hashtags")
     if company is not None:
         with_companies = assign_company(tagged_posts, company)
-        scored = score_sentiment(with_companies, lexicon, "text", "sentiment")
-        exploded = scored
+        exploded = score_sentiment(with_companies, lexicon, "text", "sentiment", key_cols=keys)
     else:
         companies = watch_list(watchlist)
         if companies is None:
-            exploded = score_sentiment(
-                tag_companies(tagged_posts, watchlist, key_cols=list(keep) or None), lexicon, "text", "sentiment"
-            )
+            tagged = tag_companies(tagged_posts, watchlist, key_cols=keys)
+            row_keys = [*keys, "company_pos"] if keys else None
+            exploded = score_sentiment(tagged, lexicon, "text", "sentiment", key_cols=row_keys)
         else:
             named = tagged_posts.withColumn("_companies", named_companies(F.col("text"), companies)).filter(
                 F.size("_companies") > 0
             )
-            scored = score_sentiment(named, lexicon, "text", "sentiment")
+            scored = score_sentiment(named, lexicon, "text", "sentiment", key_cols=keys)
             exploded = scored.select("*", F.inline("_companies"))
     keyed = date_time_keys(exploded)
     return keyed.select(
@@ -247,6 +274,7 @@ __all__ = [
     "tag_companies",
     "to_mentions",
     "track_filter",
+    "track_watched",
     "watch_list",
     "with_hashtags",
 ]

@@ -46,7 +46,7 @@ hits AS (
     SELECT line_id,
         greatest(-1.0, least(1.0,
             value
-            * CASE WHEN kind_1 = 'intensifier' THEN value_1 ELSE 1.0 END
+            * CASE WHEN kind_1 = 'intensifier' THEN coalesce(value_1, 1.0) ELSE 1.0 END
             * CASE WHEN next_tok = '!' THEN 1.25 ELSE 1.0 END))
         * CASE WHEN (CASE WHEN kind_1 = 'intensifier' THEN kind_2 ELSE kind_1 END) = 'negation'
                THEN -0.5 ELSE 1.0 END AS h

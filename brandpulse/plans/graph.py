@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from brandpulse.operators import analytics
@@ -146,3 +146,21 @@ def hashtag_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cooccurrence_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weighted hashtag-hashtag edges counting shared posts."""
     return analytics.cooccurrence_graph(common.log_graph(spark, tables_dir))
+
+
+def hashtag_company_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every hashtag, the share of its posts that name each company.
+
+    ``first_owns_most`` tells whether the company the hashtag was first seen with is still named by
+    more than half of them.  Rare hashtags are included.
+    """
+    rows = g.graph_rows(common.mention_log(spark, tables_dir))
+    contains = g.contains_edges(rows)
+    named = contains.join(g.describes_edges(rows), "post_id").groupBy("hashtag", "company")
+    totals = g.hashtag_post_counts(contains).withColumnRenamed("n_posts", "total_posts")
+    first = g.about_edges(rows).withColumnRenamed("company", "first_company")
+    shares = named.agg(F.count(F.lit(1)).alias("n_posts")).join(totals, "hashtag").join(first, "hashtag")
+    owned = F.when(F.col("company") == F.col("first_company"), F.col("n_posts") * 2 > F.col("total_posts"))
+    owns = F.coalesce(F.max(owned).over(Window.partitionBy("hashtag")), F.lit(False))
+    share = F.col("n_posts") / F.col("total_posts")
+    return shares.select("hashtag", "company", "n_posts", "total_posts", share.alias("share"), "first_company", owns.alias("first_owns_most"))

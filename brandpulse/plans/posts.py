@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from brandpulse.functions.sentiment import score_sentiment as score
@@ -12,9 +12,8 @@ from brandpulse.plans import common
 
 def track_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
     """English posts that name a watched company as a whole word, ignoring case."""
-    companies = enrich.watch_list(common.watchlist(spark, tables_dir)) or []
-    keywords = [name for _, name in companies]
-    return enrich.track_filter(common.posts(spark, tables_dir), keywords, ["en"]).select("seq", "id_str")
+    tracked = enrich.track_watched(common.posts(spark, tables_dir), common.watchlist(spark, tables_dir), ["seq"])
+    return tracked.select("seq", "id_str")
 
 
 def tag_companies(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -82,3 +81,17 @@ def posts_first_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
         .agg(F.min_by(F.struct(*cols), F.col("seq")).alias("_first"))
         .select(*[F.col(f"_first.{c}").alias(c) for c in cols])
     )
+
+
+def company_top_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten most retweeted posts about each watched company, with their text and sentiment.
+
+    A post re-sent several times counts once, with its earliest text and highest retweet count.
+    """
+    sent = common.posts(spark, tables_dir).groupBy("id_str")
+    once = sent.agg(F.min_by("text", "seq").alias("text"), F.max("retweet_count").alias("retweet_count"))
+    tagged = enrich.tag_companies(once, common.watchlist(spark, tables_dir), key_cols=["id_str"])
+    rank = F.row_number().over(Window.partitionBy("company").orderBy(F.desc("retweet_count"), "id_str"))
+    top = tagged.withColumn("rank", rank).filter("rank <= 10")
+    scored = score(top, common.lexicon(spark, tables_dir), key_cols=["company", "rank"])
+    return scored.select("company", "rank", "id_str", "text", "retweet_count", "sentiment")

@@ -67,15 +67,15 @@ def new_run_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/runs/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def scale_settings(input_bytes: int, partition_bytes: int = 256 << 20, max_partitions: int = 100_000) -> dict[str, str]:
+def scale_settings(input_bytes: int, partition_bytes: int = 256 << 20) -> dict[str, str]:
     """Settings that size partitions for an input of ``input_bytes``.
 
     File splits and the adaptive target are ``partition_bytes`` each, and the initial shuffle
     width is the input divided by that, so that a full shuffle of the input still gives
     partitions that fit an executor's memory; adaptive execution then merges small ones and
-    splits skewed ones.  At 100 TB and 256 MB this is about 400,000 partitions, capped.
+    splits skewed ones.  At 100 TB and 256 MB this is about 400,000 partitions.
     """
-    width = max(200, min(max_partitions, input_bytes // partition_bytes + 1))
+    width = max(200, input_bytes // partition_bytes + 1)
     return {
         "spark.sql.files.maxPartitionBytes": str(partition_bytes),
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),

@@ -14,18 +14,15 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def stream_table(spark: SparkSession, tables_dir: str, name: str, schema, max_files: int = 1):
+def stream_table(spark: SparkSession, tables_dir: str, name: str, schema, max_files: int = 1000):
     """The same table read as a stream of its files, oldest first.
 
-    The folder is the stream source and only files named like the table are picked up, so
-    new files the collector drops next to it (``<name>*.parquet``) arrive as new micro-batches.
+    A table is one file or a folder of files; files that land in the folder later arrive as new
+    micro-batches of up to ``max_files`` files.
     """
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{name}*.parquet")
-        .option("maxFilesPerTrigger", max_files)
-        .parquet(tables_dir)
-    )
+    # A stream takes a single file only through a pattern; this one matches nothing else.
+    path = table_path(tables_dir, name)
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:

@@ -22,5 +22,5 @@ def test_scale_settings_grow_with_input():
     small = scale_settings(1 << 30)
     large = scale_settings(100 << 40)
     assert int(small["spark.sql.shuffle.partitions"]) == 200
-    assert int(large["spark.sql.shuffle.partitions"]) == 100_000
+    assert int(large["spark.sql.shuffle.partitions"]) == (100 << 40) // (256 << 20) + 1
     assert large["spark.sql.files.maxPartitionBytes"] == str(256 << 20)
