@@ -70,7 +70,7 @@ def shared_passages(
 
     Any run of ``2 * window - 1`` words (47) that two documents share is found, wherever it
     stands; all but its first ``window - 1`` and last ``window - 1`` words are certain to be
-    covered.  Words are numbered from 0 and are runs of characters other than ASCII white
+    covered, and up to two words beside it may be.  Words are numbered from 0 and are runs of characters other than ASCII white
     space, compared in lower case.  ``first_id`` is the smallest id that has the passage; that
     document keeps it and has no row for it.  Rows of one document do not overlap.
 
