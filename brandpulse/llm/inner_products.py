@@ -2,7 +2,7 @@
 
 An inner product is never above the product of the two lengths, so that long vectors come
 first and the search for a query stops where even the best direction would not do.  Before that, all
-vectors are rotated to the axes on which the data vary most.  The first few components then
+vectors are rotated to the axes on which the data vary most.  The first three quarters of the components then
 make up most of an inner product, and what the rest can add is bounded by the lengths of the
 remainders.  Only pairs whose bound reaches the query's worst result so far are computed in full.
 """
@@ -53,13 +53,14 @@ def exact_products(one: np.ndarray, two: np.ndarray) -> np.ndarray:
     return np.array([min(max(value, _LONG.min), _LONG.max) for value in products], dtype=np.int64)
 
 
-def search_block(queries, vectors, axes: np.ndarray, k: int, floors: np.ndarray, leading: int = 16, step: int = 512):
+def search_block(queries, vectors, axes: np.ndarray, k: int, floors: np.ndarray, step: int = 512):
     """The ``k`` best of ``vectors`` for each query: places of the queries, ids and scores.
 
     ``queries`` and ``vectors`` are pairs of ids and matrices.  Scores below a query's floor
     are left out; a floor is minus infinity, or the k-th best score known from other vectors.
     """
     (query_ids, q), (ids, x) = queries, vectors
+    leading = x.shape[1] * 3 // 4
     order = np.argsort(-np.linalg.norm(x, axis=1), kind="stable")
     ids, x = ids[order], x[order]
     q_main, x_main = q @ axes, x @ axes
