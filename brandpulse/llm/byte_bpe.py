@@ -24,7 +24,7 @@ SPLIT_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
-_CACHED_PIECES = 500_000
+_CACHED_PIECES = 100_000
 
 
 def byte_characters() -> list[str]:
@@ -103,30 +103,21 @@ def _loaded(path: str, pattern: str) -> ByteBpe:
     return ByteBpe(path, pattern)
 
 
-def encode_text(text: Column | str, ranks_path: str, pattern: str = SPLIT_PATTERN) -> Column:
-    """The token ids of whole texts as packed little-endian unsigned 32-bit integers.
+def round_trip(text: Column | str, ranks_path: str, pattern: str = SPLIT_PATTERN) -> Column:
+    """Whole texts as token ids and back: a struct of ``ids`` and ``decoded``, both binary.
 
-    ``ranks_path`` is read by the workers.  Strings that look like special tokens are ordinary
-    text.  A null text encodes like an empty one, to no ids.
+    ``ids`` packs little-endian unsigned 32-bit integers; ``decoded`` are the bytes that these ids stand
+    for.  ``ranks_path`` is read by the workers.  Strings that look like special tokens are
+    ordinary text.  A null text encodes like an empty one, to no ids.
     """
 
-    @F.pandas_udf("binary")
-    def encode(texts: pd.Series) -> pd.Series:
+    @F.pandas_udf("ids binary, decoded binary")
+    def convert(texts: pd.Series) -> pd.DataFrame:
         bpe = _loaded(ranks_path, pattern)
-        return pd.Series([bpe.encode(value) for value in texts], dtype=object)
+        ids = [bpe.encode(value) for value in texts]
+        return pd.DataFrame({"ids": ids, "decoded": [bpe.decode(own) for own in ids]}, dtype=object)
 
-    return encode(text)
-
-
-def decode_ids(ids: Column | str, ranks_path: str, pattern: str = SPLIT_PATTERN) -> Column:
-    """The bytes that packed ids stand for; null for null."""
-
-    @F.pandas_udf("binary")
-    def decode(packed: pd.Series) -> pd.Series:
-        bpe = _loaded(ranks_path, pattern)
-        return pd.Series([None if value is None else bpe.decode(value) for value in packed], dtype=object)
-
-    return decode(ids)
+    return convert(text)
 
 
 def token_count(ids: Column | str) -> Column:

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brandpulse.llm.byte_bpe import decode_ids, encode_text, token_count
+from brandpulse.llm.byte_bpe import round_trip, token_count
 from brandpulse.llm.inner_products import largest_products
 from brandpulse.llm.languages import held_out, identify_languages, learn_languages
 from brandpulse.llm.licenses import find_licenses, known_licenses
@@ -55,13 +55,12 @@ def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def document_encodings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number and digest of every document's token ids, and the digest of the bytes they decode to."""
-    ranks = _tokenizer("byte_bpe_50k.tiktoken")
-    encoded = _table(spark, tables_dir, "documents").select("doc_id", encode_text("text", ranks).alias("ids"))
-    return encoded.select(
+    coded = round_trip("text", _tokenizer("byte_bpe_50k.tiktoken")).alias("coded")
+    return _table(spark, tables_dir, "documents").select("doc_id", coded).select(
         "doc_id",
-        token_count("ids").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(decode_ids("ids", ranks), 256).alias("decoded_sha256"),
+        token_count("coded.ids").alias("n_tokens"),
+        F.sha2("coded.ids", 256).alias("ids_sha256"),
+        F.sha2("coded.decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brandpulse.llm.byte_bpe import decode_ids, encode_text, token_count
+from brandpulse.llm.byte_bpe import round_trip, token_count
 from brandpulse.llm.languages import UNKNOWN, identify_languages, learn_languages
 from brandpulse.llm.mixing import mixed_documents
 from brandpulse.llm.near_duplicates import near_duplicate_classes
@@ -47,9 +47,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, their number, and whether they decode to the very text."""
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    encoded = docs.withColumn("ids", encode_text("text", ranks))
-    intact = decode_ids("ids", ranks) == F.col("text").cast("binary")
-    return encoded.select("doc_id", "source", "ids", token_count("ids").alias("n_tokens"), intact.alias("intact"))
+    coded = docs.withColumn("coded", round_trip("text", ranks)).select("doc_id", "source", "text", "coded.*")
+    intact = F.col("decoded") == F.col("text").cast("binary")
+    return coded.select("doc_id", "source", "ids", token_count("ids").alias("n_tokens"), intact.alias("intact"))
 
 
 def _measured(docs: DataFrame) -> DataFrame:

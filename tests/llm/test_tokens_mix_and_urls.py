@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from brandpulse.llm.byte_bpe import SPLIT_PATTERN, ByteBpe, decode_ids, encode_text
+from brandpulse.llm.byte_bpe import SPLIT_PATTERN, ByteBpe, round_trip
 from brandpulse.llm.mixing import mixed_documents, permuted, words_taken
 from brandpulse.llm.token_counts import TokenTransducer, token_counts
 from brandpulse.llm.url_rules import judge_urls
@@ -58,7 +58,7 @@ def test_token_columns_over_odd_texts(spark):
         text = TEXTS[row["doc_id"]] or ""
         count = len(library.encode(text, add_special_tokens=False).ids)
         assert tuple(row)[1:] == (len(text.encode()), count, count > 3)
-    coded = docs.select("doc_id", encode_text("text", RANKS).alias("ids")).select("doc_id", F.sha2(decode_ids("ids", RANKS), 256))
+    coded = docs.select("doc_id", round_trip("text", RANKS).alias("coded")).select("doc_id", F.sha2("coded.decoded", 256))
     assert dict(coded.collect()) == {i: hashlib.sha256((text or "").encode()).hexdigest() for i, text in enumerate(TEXTS)}
     assert token_counts(docs.limit(0), TOKENIZER).count() == 0
 
