@@ -24,7 +24,7 @@ SPLIT_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
-_CACHED_PIECES = 100_000
+_CACHED_PIECES = 250_000
 
 
 def byte_characters() -> list[str]:
@@ -80,7 +80,7 @@ class ByteBpe:
         self.tokens = read_ranks(path)
         self.model = sentencepiece.SentencePieceProcessor(model_proto=sentencepiece_model(self.tokens))
         self.split = regex.compile(pattern).findall
-        self.characters = byte_characters()
+        self.characters = dict(enumerate(byte_characters()))
         self.pieces: dict[str, bytes] = {}
 
     def encode(self, text: str | None) -> bytes:
@@ -88,7 +88,7 @@ class ByteBpe:
         if len(self.pieces) > _CACHED_PIECES:
             self.pieces.clear()
         if new := [piece for piece in set(pieces) if piece not in self.pieces]:
-            mapped = ["".join([self.characters[byte] for byte in piece.encode()]) for piece in new]
+            mapped = [piece.encode().decode("latin-1").translate(self.characters) for piece in new]
             ids = self.model.encode(mapped, num_threads=1)
             self.pieces.update((piece, np.array(own, "<u4").tobytes()) for piece, own in zip(new, ids, strict=True))
         return b"".join([self.pieces[piece] for piece in pieces])
