@@ -17,7 +17,7 @@ from brandpulse.llm.passages import shared_passages
 from brandpulse.llm.token_counts import token_counts
 from brandpulse.llm.url_rules import judge_urls
 from brandpulse.llm.vector_duplicates import near_duplicate_vectors
-from brandpulse.llm.workers import share_import_path
+from brandpulse.llm.workers import bound_batches, share_import_path
 from brandpulse.sources.catalog import read_table
 
 # The crawl's rules: verdict, host and beginning of the path.
@@ -31,6 +31,7 @@ URL_RULES = [
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     share_import_path(spark)
+    bound_batches(spark)
     return read_table(spark, tables_dir, name)
 
 

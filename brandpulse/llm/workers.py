@@ -1,4 +1,4 @@
-"""Making this package importable in Spark's Python workers."""
+"""Settings of Spark's Python workers: the import path and the size of their batches."""
 
 from __future__ import annotations
 
@@ -20,3 +20,14 @@ def share_import_path(spark: SparkSession) -> None:
     paths = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
     if root not in paths:
         environment["PYTHONPATH"] = os.pathsep.join([*paths, root])
+
+
+def bound_batches(spark: SparkSession, rows: int = 1000) -> None:
+    """Send at most ``rows`` rows at a time to the session's Python workers.
+
+    Spark's default of ten thousand suits numbers; as many whole texts, with what is made of
+    them, take hundreds of megabytes in each worker.  A smaller setting is left as it is.
+    """
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(setting)) <= rows:
+        spark.conf.set(setting, rows)

@@ -17,35 +17,40 @@ from brandpulse.llm.languages import UNKNOWN, identify_languages, learn_language
 from brandpulse.llm.mixing import mixed_documents
 from brandpulse.llm.near_duplicates import near_duplicate_classes
 from brandpulse.llm.passages import remove_passages, shared_passages
-from brandpulse.llm.workers import share_import_path
+from brandpulse.llm.workers import bound_batches, share_import_path
 from brandpulse.session import new_run_folder
 from brandpulse.sources.catalog import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without an identifiable language: null texts and those without letters."""
+    bound_batches(spark)
     found = identify_languages(docs, learn_languages(docs))
     return found.where(F.col("lang_pred") != UNKNOWN).select(*docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of every near-duplicate class."""
+    bound_batches(spark)
     others = near_duplicate_classes(docs).where("NOT kept").select("doc_id").distinct()
     return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that an earlier document has too out of the later ones."""
+    bound_batches(spark)
     return _measured(remove_passages(docs, shared_passages(docs)))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take words of every source up to its target; a document may come twice, or in part."""
+    bound_batches(spark)
     return _measured(mixed_documents(docs))
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, their number, and whether they decode to the very text."""
+    bound_batches(spark)
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     coded = docs.withColumn("coded", round_trip("text", ranks)).select("doc_id", "source", "text", "coded.*")
     intact = F.col("decoded") == F.col("text").cast("binary")
