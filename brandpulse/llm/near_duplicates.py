@@ -113,9 +113,10 @@ def near_duplicate_classes(
     coordinates a pair at 0.8 is found with a probability of 0.9996.
 
     Texts with the same words are grouped by digest first and go on as one.  In each bucket of
-    colliding documents, all are compared with a hub, the one that meets the most others.  Only
-    documents that this leaves in another component than the hub are then compared with the
-    bucket's other components, so a large group of copies costs about one comparison per copy and band.
+    colliding documents, all are compared with a hub, the one that meets the most others.
+    Documents that this leaves in another component than the hub are then compared with those of the
+    bucket's other components that can be linked with them: most must share a shingle that the hub
+    lacks.  A large group of edited copies thus costs about one comparison per copy and band.
 
     A null text, or one without words, is a class of its own.  Rows with the same id count as one
     document that has all their links; each returns a row, all marked alike.  A null id is
@@ -154,20 +155,15 @@ def near_duplicate_classes(
     compared = _compared(members.select("id", F.col("hub").alias("other")), sets)
     linked = connected_components(_links(compared, similarity))
 
-    # Buckets of three or more may hold links between documents that are unlike the hub.  One
-    # minus the similarity is a metric: documents cannot be linked if their distances from
-    # the hub differ by more than a link may be long.
+    # Buckets of three or more may hold links between documents that are unlike the hub.
     crowded = members.where("n > 2 AND id <> hub").join(linked.withColumnRenamed("node", "id"), "id", "left")
     crowded = crowded.join(compared.withColumnRenamed("other", "hub"), ["id", "hub"])
     hubs = linked.select(F.col("node").alias("hub"), F.col("component").alias("hub_component"))
+    apart = F.coalesce("component", "id") != F.coalesce("hub_component", "hub")
     crowded = crowded.join(hubs, "hub", "left").select(
-        "band", "id", F.coalesce("component", "id").alias("component"), "similarity", F.coalesce("hub_component", "hub").alias("hub_component")
+        "band", "hub", "id", F.coalesce("component", "id").alias("component"), "size", "shared", apart.alias("apart")
     )
-    crowded = cut_lineage(crowded.withColumn("apart", F.col("component") != F.col("hub_component")).drop("hub_component"))
-    apart = crowded.where("apart").select("band", *[F.col(name).alias(f"other_{name}") for name in ("id", "component", "similarity")])
-    near = F.abs(F.col("similarity") - F.col("other_similarity")) <= 1 - similarity + 1e-9
-    rest = crowded.join(apart, "band").where("component <> other_component AND (NOT apart OR id < other_id)").where(near)
-    more = _compared(rest.select("id", F.col("other_id").alias("other")), sets)
+    more = _compared(_unlike_hub(cut_lineage(crowded), sets, similarity), sets)
     linked = connected_components(linked.toDF("a", "b").union(_links(more, similarity)))
 
     classes = texts.join(linked, texts["first"] == linked["node"], "left")
@@ -181,6 +177,41 @@ def _links(compared: DataFrame, similarity: float) -> DataFrame:
     return compared.where(F.col("similarity") >= similarity).select(F.col("id").alias("a"), F.col("other").alias("b"))
 
 
+def _unlike_hub(crowded: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """The pairs ``id``, ``other`` of one bucket that can be linked though one of them is unlike the hub.
+
+    Documents that share no shingle beyond the hub's have at most as many in common as either
+    shares with the hub.  Where that is too few for a link, they must share one that the hub
+    lacks, and an equi-join on those finds them.  Edited copies of one text each differ from it
+    in their own way, so hardly any meet there.
+    """
+    names = ("id", "component", "size", "shared")
+
+    def pairs(rows: DataFrame, key: list[str]) -> DataFrame:
+        others = rows.where("apart").select(*key, *[F.col(name).alias(f"other_{name}") for name in names])
+        return rows.join(others, key).where("component <> other_component AND (NOT apart OR id < other_id)")
+
+    enough = similarity / (1 + similarity) * (F.col("size") + F.col("other_size")) - 1e-6
+    within = pairs(crowded, ["band"]).where(F.least("shared", "other_shared") >= enough)
+
+    def beyond(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            both = zip(batch["shingles"], batch["hub_shingles"], strict=True)
+            own = [np.setdiff1d(np.frombuffer(one, np.int64), np.frombuffer(hub, np.int64), True) for one, hub in both]
+            if own:
+                rows = batch[kept].iloc[np.repeat(np.arange(len(own)), [len(part) for part in own])]
+                yield rows.assign(shingle=np.concatenate(own))
+
+    kept = ["hub", *names, "apart"]
+    rows = crowded.select(*kept).distinct().join(crowded.where("apart").select("hub").distinct(), "hub", "left_semi")
+    schema = T.StructType([*rows.select(*kept).schema.fields, T.StructField("shingle", T.LongType())])
+    rows = rows.join(sets, "id").join(sets.toDF("hub", "hub_shingles"), "hub")
+    shingles = cut_lineage(rows.select(*kept, "shingles", "hub_shingles").mapInPandas(beyond, schema))
+    most = F.least("shared", "other_shared") + F.least(F.col("size") - F.col("shared"), F.col("other_size") - F.col("other_shared"))
+    outside = pairs(shingles, ["hub", "shingle"]).where(most >= enough)
+    return within.select("id", "other_id").union(outside.select("id", "other_id")).toDF("id", "other")
+
+
 def _shingle_sets(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
     """The packed shingles of the wanted documents: ``id`` and ``shingles``, in a written table.
 
@@ -200,13 +231,16 @@ def _shingle_sets(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
 
 
 def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs ``id``, ``other`` with the ``similarity`` of their shingle sets, in a written table."""
+    """The pairs ``id``, ``other`` with what :func:`with_similarity` adds, in a written table."""
     pairs = cut_lineage(pairs.where("id <> other").distinct())
     return cut_lineage(with_similarity(pairs.join(sets, "id").join(sets.toDF("other", "other_shingles"), "other")))
 
 
 def with_similarity(pairs: DataFrame) -> DataFrame:
-    """``id``, ``other`` and the Jaccard similarity of the packed ``shingles`` and ``other_shingles``."""
+    """``id``, ``other`` and the Jaccard similarity of the packed ``shingles`` and ``other_shingles``.
+
+    ``size`` is the number of ``shingles`` and ``shared`` how many of them the other has too.
+    """
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -214,8 +248,11 @@ def with_similarity(pairs: DataFrame) -> DataFrame:
             for one, two in zip(batch["shingles"], batch["other_shingles"], strict=True):
                 one, two = np.frombuffer(one, np.uint64), np.frombuffer(two, np.uint64)
                 union = np.unique(np.concatenate([one, two])).size
-                found.append((one.size + two.size - union) / max(union, 1))
-            yield batch[["id", "other"]].assign(similarity=found)
+                shared = one.size + two.size - union
+                found.append((shared / max(union, 1), one.size, shared))
+            yield batch[["id", "other"]].join(pd.DataFrame(found, batch.index, ["similarity", "size", "shared"]))
 
-    schema = T.StructType([pairs.schema["id"], pairs.schema["other"], T.StructField("similarity", T.DoubleType())])
+    long = T.LongType()
+    added = [T.StructField("similarity", T.DoubleType()), T.StructField("size", long), T.StructField("shared", long)]
+    schema = T.StructType([pairs.schema["id"], pairs.schema["other"], *added])
     return pairs.select("id", "other", "shingles", "other_shingles").mapInPandas(compare, schema)

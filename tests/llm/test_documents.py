@@ -50,16 +50,16 @@ def test_near_duplicates_equal_brute_force(spark):
     # A copy that is only similar enough to another copy, a weak copy, and a group around one text.
     texts += [" ".join(edited(base[0], {0, 30})), " ".join(edited(base[1], {5, 25, 45, 65, 85})), texts[3].upper(), texts[3]]
     texts += [" ".join(edited(base[5], {i, i + 40})) for i in range(1, 30)]
+    # Two families unlike the text they were made from, but alike among themselves: one edited, one shortened.
+    family = edited(base[7], {10, 30, 50, 70, 90})
+    texts += [" ".join(edited(family, {i})) for i in range(0, 120, 7)] + [" ".join(base[8][:i]) for i in range(70, 119, 4)]
     rows = [(i, text, "x", i) for i, text in enumerate(texts)]
     odd = [(900, None, None, None), (901, "", "", 0), (902, " \n\t ", "", 0), (903, "two words", "", 0), (904, "Two  WORDS", "", 0), (None, texts[3], "", 0)]
     root = list(range(len(texts)))
-    for _ in range(len(texts)):
-        for i, one in enumerate(texts):
-            for j in range(i):
-                if jaccard(one, texts[j]) >= 0.8:
-                    root[i] = root[j] = min(root[i], root[j])
-        if all(root[r] == r for r in root):
-            break
+    links = [(i, j) for i, one in enumerate(texts) for j in range(i) if jaccard(one, texts[j]) >= 0.8]
+    while any(root[i] != root[j] for i, j in links):
+        for i, j in links:
+            root[i] = root[j] = min(root[i], root[j])
     want = {i: root[i] for i in range(len(texts))} | {900: 900, 901: 901, 902: 902, 903: 903, 904: 903, None: root[3]}
     got = near_duplicate_classes(spark.createDataFrame(rows + odd, SCHEMA)).collect()
     assert {row["doc_id"]: row["class_id"] for row in got} == want
