@@ -22,12 +22,14 @@ def share_import_path(spark: SparkSession) -> None:
         environment["PYTHONPATH"] = os.pathsep.join([*paths, root])
 
 
-def bound_batches(spark: SparkSession, rows: int = 1000) -> None:
-    """Send at most ``rows`` rows at a time to the session's Python workers.
+def bound_batches(spark: SparkSession, rows: int = 1000, size: int = 4 << 20) -> None:
+    """Send at most ``rows`` rows and about ``size`` bytes at a time to the session's Python workers.
 
-    Spark's default of ten thousand suits numbers; as many whole texts, with what is made of
-    them, take hundreds of megabytes in each worker.  A smaller setting is left as it is.
+    Spark's default of ten thousand rows suits numbers; as many whole texts, with what is made of
+    them, take hundreds of megabytes in each worker.  Smaller settings are left as they are.
     """
-    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    if not 0 < int(spark.conf.get(setting)) <= rows:
-        spark.conf.set(setting, rows)
+    for setting, most in (("maxRecordsPerBatch", rows), ("maxBytesPerBatch", size)):
+        name = f"spark.sql.execution.arrow.{setting}"
+        present = str(spark.conf.get(name)).lower().removesuffix("b")
+        if not present.isdigit() or not 0 < int(present) <= most:
+            spark.conf.set(name, most)
