@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from brandpulse.functions.text import hashtag_tokens
-from brandpulse.operators.graph import PostGraph, hashtag_post_counts
+from brandpulse.operators.graph import PostGraph, hashtag_post_counts, join_on_hashtag
 
 LABEL_TOLERANCE = 1e-12
 
@@ -30,7 +30,7 @@ def hashtag_company_paths(graph: PostGraph) -> DataFrame:
     """``(company, hashtag, post_id, sentiment)``, one row per contains edge whose hashtag has
     an about company and whose post is a vertex."""
     return (
-        graph.contains.join(graph.about, "hashtag")
+        join_on_hashtag(graph.contains, graph.about)
         .join(graph.post.select("post_id", "sentiment"), "post_id")
         .select("company", "hashtag", "post_id", "sentiment")
     )
@@ -165,22 +165,32 @@ def cooccurrence_graph(graph: PostGraph) -> DataFrame:
     )
 
 
-def _grouped_report(
-    rows: DataFrame, group_cols: list[str], item_col: str, list_name: str, value_name: str, mean: bool
-) -> DataFrame:
-    """Aggregate per (group, item) first, then per group.
+def hashtag_totals(graph: PostGraph) -> DataFrame:
+    """``(hashtag, n, total)``: the number and summed sentiment of each hashtag's posts.
 
-    The first step turns every hot hashtag into one row per group before the second shuffle,
-    and leaves the listed items already distinct, so the per-group list holds one entry per
-    item rather than one per path.
+    The reports join this table, one row per hashtag, rather than the posts.
     """
-    per_item = rows.groupBy(*group_cols, item_col).agg(
-        F.count(F.lit(1)).alias("_n"), F.sum("sentiment").alias("_s")
+    return (
+        graph.contains.join(graph.post.select("post_id", "sentiment"), "post_id")
+        .groupBy("hashtag")
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("sentiment").alias("total"))
     )
-    value = (F.sum("_s") / F.sum("_n")) if mean else F.sum("_s")
-    return per_item.groupBy(*group_cols).agg(
+
+
+def company_totals(graph: PostGraph) -> DataFrame:
+    """``(company, n, total)``: the number and summed sentiment of each company's paths."""
+    named = hashtag_totals(graph).join(graph.about, "hashtag")
+    return named.groupBy("company").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
+
+
+def _grouped_report(
+    totals: DataFrame, group_cols: list[str], item_col: str, list_name: str, value_name: str, mean: bool
+) -> DataFrame:
+    """Aggregate ``totals``, one row per item, per group; the list holds each item once."""
+    value = (F.sum("total") / F.sum("n")) if mean else F.sum("total")
+    return totals.groupBy(*group_cols).agg(
         F.array_sort(F.collect_list(item_col)).alias(list_name),
-        F.sum("_n").cast("bigint").alias("n_posts"),
+        F.sum("n").cast("bigint").alias("n_posts"),
         value.alias(value_name),
     )
 
@@ -188,18 +198,18 @@ def _grouped_report(
 def community_company_report(graph: PostGraph, communities: DataFrame) -> DataFrame:
     """Per (community, company): the sorted distinct hashtags, the path count and the mean post
     sentiment over the paths; largest first.  ``communities`` is ``(hashtag, community)``."""
-    paths = hashtag_company_paths(graph).join(communities, "hashtag")
+    totals = hashtag_totals(graph).join(graph.about, "hashtag").join(communities, "hashtag")
     return _grouped_report(
-        paths, ["community", "company"], "hashtag", "hashtags", "avg_sentiment", mean=True
+        totals, ["community", "company"], "hashtag", "hashtags", "avg_sentiment", mean=True
     ).orderBy(F.desc("n_posts"), "community", "company")
 
 
 def community_report(graph: PostGraph, communities: DataFrame) -> DataFrame:
     """Per community: the sorted distinct hashtags, the (hashtag, post) pair count and the
     summed post sentiment over the pairs; largest first."""
-    pairs = hashtag_posts(graph).join(communities, "hashtag")
+    totals = hashtag_totals(graph).join(communities, "hashtag")
     return _grouped_report(
-        pairs, ["community"], "hashtag", "hashtags", "overall_sentiment", mean=False
+        totals, ["community"], "hashtag", "hashtags", "overall_sentiment", mean=False
     ).orderBy(F.desc("n_posts"), "community")
 
 
@@ -228,9 +238,9 @@ def popular_hashtags(graph: PostGraph, scores: DataFrame) -> DataFrame:
     ``scores`` is ``(vid, kind, score)`` with hashtag vids equal to hashtag names.
     """
     hashtag_scores = _rounded_score(scores, "hashtag").withColumnRenamed("vid", "hashtag")
-    paths = hashtag_company_paths(graph).join(hashtag_scores, "hashtag")
+    totals = hashtag_totals(graph).join(graph.about, "hashtag").join(hashtag_scores, "hashtag")
     return _grouped_report(
-        paths, ["score", "company"], "hashtag", "popular_hashtags", "avg_sentiment", mean=True
+        totals, ["score", "company"], "hashtag", "popular_hashtags", "avg_sentiment", mean=True
     ).orderBy(F.desc("score"), "company")
 
 
@@ -240,7 +250,33 @@ def popular_companies(graph: PostGraph, scores: DataFrame, company_prefix: str =
     company_scores = _rounded_score(scores, "company").select(
         F.expr(f"substring(vid, {len(company_prefix) + 1})").alias("company"), "score"
     )
-    paths = hashtag_company_paths(graph).join(company_scores, "company")
     return _grouped_report(
-        paths, ["score"], "company", "popular_companies", "avg_sentiment", mean=True
+        company_totals(graph).join(company_scores, "company"), ["score"], "company", "popular_companies", "avg_sentiment", mean=True
     ).orderBy(F.desc("score"))
+
+
+def brand_report(
+    graph: PostGraph, ranking: DataFrame, top_hashtags: DataFrame, labels: DataFrame, scores: DataFrame
+) -> DataFrame:
+    """One row per ranked company: rank, weight, PageRank score, top hashtags in rank order, mean
+    sentiment over its paths, and how many of its hashtags are positive, neutral and negative.
+
+    The other tables come from :func:`trending_companies`, :func:`top_hashtags_by_company` and
+    :func:`hashtag_labels` on the same graph; ``scores`` is ``(company, score)``.
+    """
+    top = top_hashtags.groupBy("company").agg(F.array_sort(F.collect_list(F.struct("rank", "hashtag"))).alias("_top"))
+    counts = labels.join(graph.about, "hashtag").groupBy("company").agg(
+        *[F.count_if(F.col("sent_label") == label).alias(name) for name, label in (("n_positive", 1), ("n_neutral", 0), ("n_negative", -1))]
+    )
+    joined = ranking.join(scores, "company", "left").join(top, "company", "left").join(counts, "company", "left")
+    return joined.join(company_totals(graph), "company", "left").select(
+        "company",
+        "rank",
+        "weight",
+        "score",
+        F.col("_top.hashtag").alias("top_hashtags"),
+        (F.col("total") / F.col("n")).alias("avg_sentiment"),
+        "n_positive",
+        "n_neutral",
+        "n_negative",
+    )

@@ -33,6 +33,9 @@ DEFAULT_ORDER = ("ts", "id", "company_pos", "retweet_count")
 
 TABLES = ("company", "post", "hashtag", "contains", "about")
 
+# Over how many tasks the posts of one hashtag are dealt in a join on the hashtag.
+HASHTAG_PARTS = 16
+
 
 @dataclass(frozen=True)
 class PostGraph:
@@ -138,6 +141,18 @@ def hashtag_post_counts(contains: DataFrame) -> DataFrame:
     return contains.groupBy("hashtag").agg(F.count(F.lit(1)).alias("n_posts"))
 
 
+def join_on_hashtag(contains: DataFrame, hashtags: DataFrame, how: str = "inner") -> DataFrame:
+    """Join ``contains`` edges to a table with one row per hashtag.
+
+    The edges of each hashtag are dealt over ``HASHTAG_PARTS`` parts by their post, and every
+    row of ``hashtags`` is repeated once per part, so that the posts of a hot hashtag do not all
+    meet in one task.
+    """
+    parts = F.explode(F.sequence(F.lit(0), F.lit(HASHTAG_PARTS - 1)))
+    dealt = contains.withColumn("_part", F.pmod(F.hash("post_id"), F.lit(HASHTAG_PARTS)))
+    return dealt.join(hashtags.withColumn("_part", parts), ["hashtag", "_part"], how).drop("_part")
+
+
 def prune_graph(graph: PostGraph, min_posts: int = 2) -> PostGraph:
     """Delete hashtags contained in fewer than ``min_posts`` distinct posts, with their
     ``contains`` and ``about`` edges, in one pass.  Posts and companies stay, even without
@@ -147,7 +162,7 @@ def prune_graph(graph: PostGraph, min_posts: int = 2) -> PostGraph:
         company=graph.company,
         post=graph.post,
         hashtag=graph.hashtag.join(keep, "hashtag", "left_semi"),
-        contains=graph.contains.join(keep, "hashtag", "left_semi"),
+        contains=join_on_hashtag(graph.contains, keep, "left_semi"),
         about=graph.about.join(keep, "hashtag", "left_semi"),
     )
 

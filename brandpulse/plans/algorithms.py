@@ -9,6 +9,7 @@ from brandpulse.algorithms import label_propagation, louvain, pagerank
 from brandpulse.algorithms.lineage import cut_lineage
 from brandpulse.operators import analytics
 from brandpulse.operators.graph import PostGraph
+from brandpulse.operators.graph_store import GraphStore
 from brandpulse.plans import common
 from brandpulse.session import new_run_folder
 
@@ -147,6 +148,29 @@ def popular_companies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.popular_companies(graph, cut_lineage(graph_scores(graph)), COMPANY_PREFIX)
 
 
+def nightly_brand_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The nightly batch: store the log graph, write each report on it as a table, and sum them up
+    in one row per company.  All reports read the one stored version of the graph."""
+    folder = new_run_folder(spark, "brand-report")
+    store = GraphStore(spark, f"{folder}/graph")
+    store.write(common.log_graph(spark, tables_dir))
+    graph = store.read()
+
+    def written(name: str, report: DataFrame) -> DataFrame:
+        report.write.parquet(f"{folder}/{name}")
+        return spark.read.schema(report.schema).parquet(f"{folder}/{name}")
+
+    scores = written("scores", graph_scores(graph)).where(F.col("kind") == "company")
+    company = F.expr(f"substring(vid, {len(COMPANY_PREFIX) + 1})").alias("company")
+    return analytics.brand_report(
+        graph,
+        ranking=written("ranking", analytics.trending_companies(graph)),
+        top_hashtags=written("top_hashtags", analytics.top_hashtags_by_company(graph)),
+        labels=written("labels", analytics.hashtag_labels(graph)),
+        scores=scores.select(company, "score"),
+    )
+
+
 def modularity_communities(graph: PostGraph) -> DataFrame:
     """``(hashtag, community)`` from Louvain over the undirected post-hashtag graph."""
     vertices, edges = bipartite(graph)
