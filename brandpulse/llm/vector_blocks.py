@@ -36,8 +36,10 @@ def pack_blocks(vectors: DataFrame, width: int, rows: int = 8192) -> DataFrame:
             return pd.DataFrame({"block": own[0], "ids": [own.tobytes()], "vectors": [matrix.tobytes()], "length": length})
 
         for batch in batches:
-            for first in range(0, len(batch), rows - held or rows):
-                part = batch.iloc[first : first + rows]
+            first = 0
+            while first < len(batch):
+                part = batch.iloc[first : first + rows - held]
+                first += len(part)
                 matrix = np.zeros((len(part), width))
                 for row, vector in zip(matrix, part["vector"], strict=True):
                     row[: len(vector)] = vector

@@ -4,6 +4,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from brandpulse.llm.inner_products import largest_products
+from brandpulse.llm.vector_blocks import pack_blocks, unpack
 from brandpulse.llm.vector_duplicates import near_duplicate_vectors
 
 SCHEMA = "vec_id long, embedding array<float>, score string"
@@ -34,6 +35,20 @@ def test_largest_products_equal_brute_force(spark):
     assert {tuple(row) for row in found} == want and len(found) == len(want)
 
 
+def test_blocks_hold_every_row_once_when_batches_do_not_fit(spark):
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, 100)
+    try:
+        rows = spark.range(850).coalesce(1).select("id", F.array(F.col("id").cast("double")).alias("vector"))
+        packed = [unpack(row["ids"], row["vectors"]) for row in pack_blocks(rows, 1, rows=819).collect()]
+    finally:
+        spark.conf.set(setting, before)
+    assert [len(ids) for ids, _ in packed] == [819, 31]
+    assert np.concatenate([ids for ids, _ in packed]).tolist() == list(range(850))
+    assert all((matrix[:, 0] == ids).all() for ids, matrix in packed)
+
+
 def test_products_of_few_or_huge_vectors(spark):
     assert largest_products(spark.createDataFrame([], SCHEMA), F.lit(True)).count() == 0
     rows = [(0, [1e30, 2.0], ""), (1, [1e30], ""), (2, [-1.0, 3.0, 4.0], "")]
