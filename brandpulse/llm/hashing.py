@@ -86,3 +86,12 @@ def shingle_hashes(words: np.ndarray, first: np.ndarray, size: int = 5) -> tuple
     for k in range(size):
         total = total * np.uint64(_BASE) + np.where(at + k < end, padded[at + k], np.uint64(0))
     return mix(total), offsets
+
+
+def run_hashes(rows: np.ndarray, size: int) -> np.ndarray:
+    """Hashes of every run of ``size`` words in each row of word hashes, as :func:`shingle_hashes` gives them."""
+    count = rows.shape[1] - size + 1
+    total = np.zeros((len(rows), count), dtype=np.uint64)
+    for k in range(size):
+        total = total * np.uint64(_BASE) + rows[:, k : k + count]
+    return mix(total)

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from brandpulse.algorithms.lineage import cut_lineage
 from brandpulse.llm.components import connected_components
-from brandpulse.llm.hashing import mix, shingle_hashes, text_slices, word_hashes
+from brandpulse.llm.hashing import mix, run_hashes, shingle_hashes, text_slices, word_hashes
 from brandpulse.llm.near_duplicates import with_similarity
 
 SHINGLE = 5
@@ -74,10 +74,11 @@ def shared_passages(
     space, compared in lower case.  ``first_id`` is the smallest id that has the passage; that
     document keeps it and has no row for it.  Rows of one document do not overlap.
 
-    Each paragraph has one MinHash for each band over its five-word shingles.  Paragraphs
-    that collide in a band are linked with the band's smallest paragraph if they have the same words
-    or a Jaccard similarity of ``similarity``; two bands find a pair at 0.8 with a probability
-    of 0.96 and one with the same words always.  Components of the links decide what is kept.
+    Paragraphs with the same words are grouped by digest first and go on as one.  Each has one
+    MinHash for each band over its five-word shingles.  Those of several documents that collide in a band
+    are linked with one of them if they have a Jaccard similarity of ``similarity``.  Those unlike it are linked
+    where they share a run of words that makes them as similar (22 of 24 words at 0.8); paragraphs
+    without repeated shingles are never that similar otherwise.  Components of the links decide what is kept.
 
     Null and short texts share nothing.  Rows with a null id are left out.  Rows with the
     same id count as one document, and repetition inside a document is left alone.
@@ -92,27 +93,51 @@ def shared_passages(
             for part in text_slices(texts):
                 text, start, digest, shingles = select_paragraphs(texts[part], window)
                 ids = batch["doc"].iloc[part].to_numpy()[text]
-                for band in range(bands):
+                columns = {"doc": ids, "start": start, "digest": digest.view(np.int64)}
+                for band, name in enumerate(names):
                     lowest = mix(shingles ^ mix(np.full(1, band, np.uint64))).min(axis=1, initial=np.iinfo(np.uint64).max)
-                    columns = {"band": lowest.view(np.int64), "doc": ids, "start": start, "digest": digest.view(np.int64)}
-                    yield pd.DataFrame(columns)
+                    columns[name] = lowest.view(np.int64)
+                yield pd.DataFrame(columns)
 
-    long = T.LongType()
-    schema = T.StructType([T.StructField("band", long), doc_field, T.StructField("start", long), T.StructField("digest", long)])
+    names = [f"band_{band}" for band in range(bands)]
+    schema = T.StructType([doc_field, *[T.StructField(name, T.LongType()) for name in ("start", "digest", *names)]])
     found = cut_lineage(docs.mapInPandas(paragraphs, schema))
-    place = F.struct("doc", "start")
-    buckets = found.groupBy("band").agg(F.min(F.struct("doc", "start", "digest")).alias("hub"), F.count(F.lit(1)).alias("n"))
-    pairs = found.join(buckets.where("n > 1").drop("n"), "band").where("doc <> hub.doc")
-    other = F.struct(F.col("hub.doc").alias("doc"), F.col("hub.start").alias("start"))
-    pairs = cut_lineage(pairs.select(place.alias("id"), other.alias("other"), (F.col("digest") == F.col("hub.digest")).alias("same")).distinct())
-    unsure = pairs.where("NOT same").select("id", "other")
-    near = with_similarity(_with_shingles(unsure, docs, window)).where(F.col("similarity") >= similarity)
-    links = pairs.where("same").select("id", "other").union(near.select("id", "other"))
-    classes = connected_components(links.toDF("a", "b"))
-
-    later = classes.where("node.doc <> component.doc")
+    # Each distinct paragraph with the first and last document that has it.
+    texts = found.groupBy("digest").agg(
+        F.min("doc").alias("first"), F.min_by("start", "doc").alias("start"), F.max("doc").alias("last"), *[F.min(name).alias(name) for name in names]
+    )
+    texts = cut_lineage(texts)
+    members = texts.select(F.col("digest").alias("id"), "first", "start", "last", F.explode(F.array(*names)).alias("band"))
+    crowds = members.groupBy("band").agg(F.count(F.lit(1)).alias("n"), F.min("first").alias("low"), F.max("last").alias("high"))
+    members = cut_lineage(members.join(crowds.where("n > 1 AND low < high").select("band", "n"), "band"))
+    places = members.select("id", "first", "start", "last").distinct()
+
+    def across_documents(links: DataFrame) -> DataFrame:
+        ends = places.select(F.col("id").alias("a"), F.col("first").alias("low"), F.col("last").alias("high"))
+        others = ends.toDF("b", "other_low", "other_high")
+        return links.join(ends, "a").join(others, "b").where("least(low, other_low) < greatest(high, other_high)").select("a", "b")
+
+    # Paragraphs that differ in this many shingles each are still similar enough.
+    count = window - SHINGLE + 1
+    differing = int(count * (1 - similarity) / (1 + similarity) + 1e-9)
+    sets = _shingle_sets(docs, places, window, window - differing)
+    hubs = members.groupBy("band").agg(F.min("id").alias("other"))
+    pairs = members.join(hubs, "band").where("id <> other").select("id", "other").distinct()
+    packed = sets.select("id", "shingles")
+    near = with_similarity(pairs.join(packed, "id").join(packed.toDF("other", "other_shingles"), "other"))
+    near = near.where(F.col("similarity") >= similarity).select(F.col("id").alias("a"), F.col("other").alias("b"))
+    # All paragraphs with a run are linked if any two of them are in different documents.
+    runs = sets.select("id", F.explode("runs").alias("run")).join(places, "id")
+    common = runs.groupBy("run").agg(F.min("id").alias("b"), F.min("first").alias("low"), F.max("last").alias("high"))
+    alike = runs.join(common.where("low < high"), "run").select(F.col("id").alias("a"), "b")
+    linked = connected_components(across_documents(near).union(alike))
+
+    shared = texts.join(linked, texts["digest"] == linked["node"], "left").where("component IS NOT NULL OR first < last")
+    shared = cut_lineage(shared.select("digest", "first", F.coalesce("component", "digest").alias("component")))
+    owners = shared.groupBy("component").agg(F.min("first").alias("first_id"))
+    later = found.join(shared.join(owners, "component").select("digest", "first_id"), "digest").where("doc <> first_id")
+    later = later.select("doc", F.col("start").alias("first_word"), "first_id")
     by_doc = Window.partitionBy("doc").orderBy("first_word")
-    later = later.select("node.doc", F.col("node.start").alias("first_word"), F.col("component.doc").alias("first_id"))
     before = F.max(F.col("first_word") + window).over(by_doc.rowsBetween(Window.unboundedPreceding, -1))
     later = later.withColumn("new", F.coalesce(F.col("first_word") > before, F.lit(True)).cast("int"))
     spans = later.withColumn("span", F.sum("new").over(by_doc)).groupBy("doc", "span")
@@ -124,26 +149,41 @@ def shared_passages(
     return spans.select(F.col("doc").alias(id_col), "first_word", "last_word", "first_id")
 
 
-def _with_shingles(pairs: DataFrame, docs: DataFrame, window: int) -> DataFrame:
-    """Adds the packed shingles of both paragraphs to ``pairs``, reading only documents that have one."""
-    starts = pairs.select("id").union(pairs.select("other")).distinct()
-    starts = starts.groupBy("id.doc").agg(F.collect_list("id.start").alias("starts"))
-    place = T.StructType([T.StructField("doc", docs.schema["doc"].dataType), T.StructField("start", T.LongType())])
+def _shingle_sets(docs: DataFrame, places: DataFrame, window: int, run: int) -> DataFrame:
+    """The packed distinct ``shingles`` of paragraphs by ``id``, and hashes of their ``runs`` of ``run`` words, in a written table.
+
+    ``places`` has the ``id`` of each, its digest, and where it is: the document ``first`` and the word ``start``.
+    """
+    places = places.groupBy(F.col("first").alias("doc")).agg(F.collect_list(F.struct("start", F.col("id").alias("digest"))).alias("places"))
 
-    def shingles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = []
-            for doc, text, wanted in zip(batch["doc"], batch["text"], batch["starts"], strict=True):
-                hashes, _ = shingle_hashes(*word_hashes([text]), SHINGLE)
-                for start in sorted(wanted):
-                    packed = np.unique(hashes[start : start + window - SHINGLE + 1]).tobytes()
-                    rows.append((doc, int(start), packed))
-            yield pd.DataFrame(rows, columns=["doc", "start", "shingles"])
-
-    schema = T.StructType([*place.fields, T.StructField("shingles", T.BinaryType())])
-    found = docs.join(starts, "doc").mapInPandas(shingles, schema)
-    found = cut_lineage(found.select(F.struct("doc", "start").alias("id"), "shingles"))
-    return pairs.join(found, "id").join(found.toDF("other", "other_shingles"), "other")
+            for found, words in _words_at_places(batch, window):
+                packed = [np.unique(row).tobytes() for row in run_hashes(words, SHINGLE)]
+                runs = [*run_hashes(words, run).view(np.int64)]
+                yield pd.DataFrame({"id": found["digest"].to_numpy(), "shingles": packed, "runs": runs})
+
+    return cut_lineage(docs.join(places.hint("merge"), "doc").mapInPandas(sets, "id long, shingles binary, runs array<long>"))
+
+
+def _words_at_places(batch: pd.DataFrame, window: int) -> Iterator[tuple[pd.DataFrame, np.ndarray]]:
+    """The ``places`` in the texts of a batch, and the hashes of the ``window`` words of each.
+
+    A place has a ``start`` and the ``digest`` of its words; those that are in another text of the same
+    id are left out.
+    """
+    texts = batch["text"].tolist()
+    for part in text_slices(texts):
+        own = batch["places"].iloc[part].tolist()
+        places = pd.DataFrame([(place["start"], place["digest"]) for wanted in own for place in wanted], columns=["start", "digest"])
+        text = np.repeat(np.arange(len(own)), [len(wanted) for wanted in own])
+        hashes, first = word_hashes(texts[part])
+        start = first[text] + places["start"].to_numpy(np.int64)
+        padded = np.concatenate([hashes, np.zeros(1, np.uint64)])
+        words = padded[np.minimum(start[:, None] + np.arange(window), len(hashes))]
+        same = run_hashes(words, window)[:, 0].view(np.int64) == places["digest"].to_numpy(np.int64)
+        here = same & (start + window <= first[text + 1])
+        yield places[here], words[here]
 
 
 def remove_passages(docs: DataFrame, passages: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

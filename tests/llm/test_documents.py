@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from brandpulse.llm.components import connected_components
+from brandpulse.llm.hashing import mix, shingle_hashes, word_hashes
 from brandpulse.llm.languages import UNKNOWN, identify_languages, learn_languages
 from brandpulse.llm.licenses import TEXTS, find_licenses, known_licenses
 from brandpulse.llm.near_duplicates import dart_signatures, near_duplicate_classes
@@ -94,6 +95,20 @@ def test_shared_passages_are_found_anywhere_and_cut(spark):
         assert cleaned[i] == kept
 
 
+def test_passages_are_found_beside_a_common_phrase(spark):
+    # Of many phrases, the one that is the smallest of nearly every paragraph in both bands.
+    text = words("phrases", 300_000)
+    phrases, _ = shingle_hashes(*word_hashes([" ".join(text)]))
+    at = int(np.maximum(*[mix(phrases ^ mix(np.full(1, band, np.uint64))) for band in range(2)]).argmin())
+    phrase = text[at : at + 5]
+    rows = [(i, " ".join(words(f"a{i}", 40) + phrase + words(f"b{i}", 40))) for i in range(3)]
+    for i in range(20):
+        passage = words(f"c{i}", 22) + phrase + words(f"d{i}", 22)
+        rows += [(n, " ".join(words(f"e{n}", 30) + passage + words(f"f{n}", 30))) for n in (10 + i, 50 + i)]
+    found = shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {row["doc_id"]: row["first_id"] for row in found} == {50 + i: 10 + i for i in range(20)}
+
+
 @pytest.mark.parametrize("operator", [near_duplicate_classes, shared_passages])
 def test_empty_tables_and_texts(spark, operator):
     assert operator(spark.createDataFrame([], SCHEMA)).count() == 0
