@@ -20,7 +20,7 @@ from brandpulse.algorithms.lineage import cut_lineage
 from brandpulse.llm.vector_blocks import finite_vector, pack_blocks, unpack
 
 _LONG = np.iinfo(np.int64)
-_RESULTS = "query long, query_id long, vec_id long, score long"
+_RESULTS = "query long, place long, query_id long, vec_id long, score long"
 
 
 def main_axes(blocks: DataFrame, width: int) -> np.ndarray:
@@ -133,7 +133,7 @@ def largest_products(
                 own = unpack(row.query_ids, row.query_vectors)
                 floors = np.frombuffer(row.floors, np.float64) if row.floors else np.full(len(own[0]), -np.inf)
                 which, ids, scores = search_block(own, unpack(row.ids, row.vectors), axes, k, floors)
-                yield pd.DataFrame({"query": row.query + which, "query_id": own[0][which], "vec_id": ids, "score": scores})
+                yield pd.DataFrame({"query": row.query, "place": which, "query_id": own[0][which], "vec_id": ids, "score": scores})
 
     def floors_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -155,5 +155,5 @@ def largest_products(
     every = queries.withColumn("stripe", F.explode(F.sequence(F.lit(0), F.lit(stripes - 1)))).join(striped, "stripe")
     every = every.join(floors, "query").where("query_length * length * (1 + 1e-9) + 1e-6 >= floor")
     found = every.select("query", "query_ids", "query_vectors", "ids", "vectors", "floors").repartition(stripes).mapInPandas(search, _RESULTS)
-    rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "vec_id"))
+    rank = F.row_number().over(Window.partitionBy("query", "place").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -113,7 +113,7 @@ def plan_mix(
     places = cut_lineage(places.select("id", "source", "source_no", "source_size", "target", "size", start.alias("start")))
 
     blocks = F.ceil(F.col("source_size") / block_words)
-    slots = F.round(F.col("target") * blocks / F.col("source_size")).cast("long")
+    slots = F.round(F.try_divide(F.col("target") * blocks, F.col("source_size"))).cast("long")
     counts = sources.select("source_no", blocks.alias("blocks"), slots.alias("slots")).where("slots > 0")
     shards = F.ceil(F.sum("slots").over(Window.partitionBy()) / shard_slots)
     counts = counts.withColumn("shards", shards)

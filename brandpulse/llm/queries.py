@@ -8,12 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brandpulse.llm.byte_bpe import round_trip, token_count
+from brandpulse.llm.centroids import cluster_vectors
 from brandpulse.llm.inner_products import largest_products
 from brandpulse.llm.languages import held_out, identify_languages, learn_languages
 from brandpulse.llm.licenses import find_licenses, known_licenses
 from brandpulse.llm.mixing import words_taken
 from brandpulse.llm.near_duplicates import near_duplicate_classes
 from brandpulse.llm.passages import shared_passages
+from brandpulse.llm.ranked_search import ranked_documents
+from brandpulse.llm.repeated_lines import drop_repeated_lines
 from brandpulse.llm.token_counts import token_counts
 from brandpulse.llm.url_rules import judge_urls
 from brandpulse.llm.vector_duplicates import near_duplicate_vectors
@@ -97,3 +100,19 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Links, component and keeper of all embeddings at a cosine of 0.9."""
     return near_duplicate_vectors(_table(spark, tables_dir, "embeddings"))
+
+
+def documents_by_item(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that hold most of each benchmark item's words, rare words first."""
+    return ranked_documents(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def embedding_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The nearest of eight centroids for every embedding of 64 components."""
+    return cluster_vectors(_table(spark, tables_dir, "embeddings"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many lines of every document are boilerplate of other documents, and the digest of the rest."""
+    kept = drop_repeated_lines(_table(spark, tables_dir, "documents"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))

@@ -75,7 +75,7 @@ def test_permutations_are_complete():
 def test_mix_meets_targets(spark):
     pick = random.Random(5)
     rows = [(i, " ".join(["w"] * pick.randint(1, 400)), pick.choice(["a", "a", "a", "b", "c", "Z", None])) for i in range(600)]
-    rows += [(1000, None, "a"), (1001, " \t", "b"), (1002, "one", "tiny")]
+    rows += [(1000, None, "a"), (1001, " \t", "b"), (1002, "one", "tiny"), (1003, " ", "blank")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string").withColumn("size", F.lit("clash"))
     got = words_taken(docs, block_words=16).collect()
     source = {row[0]: row[2] for row in rows}

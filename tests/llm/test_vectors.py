@@ -1,6 +1,7 @@
 """Inner product search and vector near-duplicates against all pairs."""
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from brandpulse.llm.inner_products import largest_products
@@ -19,16 +20,17 @@ def vectors(count, seed):
     return (rows * draw.exponential(size=(count, 1))).astype(np.float32)
 
 
-def test_largest_products_equal_brute_force(spark):
+@pytest.mark.parametrize(("every", "block_rows", "query_rows"), [(50, 100, 8), (1, 8192, 64), (1, 300, 37)])
+def test_largest_products_equal_brute_force(spark, every, block_rows, query_rows):
     rows = vectors(700, 1)
     rows[60:70] = rows[50]
     table = [(i, row.tolist(), "x") for i, row in enumerate(rows)]
     frame = spark.createDataFrame(table + ODD, SCHEMA)
-    found = largest_products(frame, F.col("vec_id") % 50 == 0, block_rows=100, query_rows=8).collect()
+    found = largest_products(frame, F.col("vec_id") % every == 0, block_rows=block_rows, query_rows=query_rows).collect()
     whole = np.floor(256 * np.vstack([rows, np.zeros(20)]).astype(float)).astype(int)
     ids = np.array([*range(700), 9200])
     want = set()
-    for i in np.flatnonzero(ids % 50 == 0):
+    for i in np.flatnonzero(ids % every == 0):
         scores = whole @ whole[i]
         order = [j for j in np.lexsort((ids, -scores)) if j != i][:5]
         want |= {(int(ids[i]), rank + 1, int(ids[j]), int(scores[j])) for rank, j in enumerate(order)}
