@@ -257,15 +257,19 @@ def non_neutral(mentions: DataFrame, sentiment_col: str = "sentiment") -> DataFr
     return mentions.filter(s.isNull() | (s != F.lit(0.0)))
 
 
-def dashboard_rows(mentions: DataFrame) -> DataFrame:
+def dashboard_columns() -> list[Column]:
     """The two dashboard fields: ``Company`` and ``Sentiment`` rounded to two places."""
-    return mentions.select(
-        F.col("company").alias("Company"), round_dashboard(F.col("sentiment")).alias("Sentiment")
-    )
+    return [F.col("company").alias("Company"), round_dashboard(F.col("sentiment")).alias("Sentiment")]
+
+
+def dashboard_rows(mentions: DataFrame) -> DataFrame:
+    """The dashboard fields of every mention."""
+    return mentions.select(*dashboard_columns())
 
 
 __all__ = [
     "assign_company",
+    "dashboard_columns",
     "dashboard_rows",
     "date_time_keys",
     "extract_hashtags",

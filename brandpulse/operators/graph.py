@@ -58,7 +58,8 @@ def graph_rows(mentions: DataFrame) -> DataFrame:
     return with_hashtags(mentions)
 
 
-def _tag_rows(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+def tag_rows(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """One row per hashtag of every graph row, with the row's place in ``order`` as ``_ord``."""
     return rows.select(
         F.col("id").alias("post_id"),
         "company",
@@ -92,7 +93,7 @@ def hashtag_vertices(rows: DataFrame) -> DataFrame:
 def about_edges(rows: DataFrame, order: Sequence[str] = DEFAULT_ORDER) -> DataFrame:
     """Each hashtag linked to the company of the first row that lists it."""
     return (
-        _tag_rows(rows, order)
+        tag_rows(rows, order)
         .groupBy("hashtag")
         .agg(F.min_by("company", "_ord").alias("company"))
     )
@@ -171,20 +172,17 @@ def merge_graph(
     stored: PostGraph,
     new_mentions: DataFrame,
     order: Sequence[str] = DEFAULT_ORDER,
-    only_new: bool = False,
 ) -> PostGraph:
     """Add the vertices and edges of ``new_mentions`` that the stored graph lacks.
 
     Stored rows never change: a stored post keeps its values and a stored hashtag its
     company.  A new one takes the values of its first new row.  Merging the same rows twice
-    changes nothing.  With ``only_new`` the result holds just the added rows, for stores that
-    append them.
+    changes nothing.
     """
     new = build_graph(new_mentions, order)
 
     def add(old: DataFrame, fresh: DataFrame, key: list[str]) -> DataFrame:
-        added = fresh.join(old.select(*key), key, "left_anti")
-        return added if only_new else old.unionByName(added)
+        return old.unionByName(fresh.join(old.select(*key), key, "left_anti"))
 
     return PostGraph(
         company=add(stored.company, new.company, ["company"]),

@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brandpulse.operators import enrich
-from brandpulse.operators.tables import VersionedTable, append_documents, create_table
+from brandpulse.operators.tables import DOCUMENTS, append_documents
 from brandpulse.plans import common
 from brandpulse.session import new_run_folder
-from brandpulse.sources.catalog import read_table
 from brandpulse.sources.feed import parse_posts
 
 log = logging.getLogger(__name__)
@@ -42,7 +41,7 @@ def write_mention_table(mentions: DataFrame, path: str) -> None:
 
 
 def read_mention_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).drop("event_date", "event_slot", "batch")
+    return spark.read.parquet(path).drop("event_date", "batch")
 
 
 def backfill_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -57,12 +56,7 @@ def backfill_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def load_document_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append every raw line that is a JSON object to the document collection."""
-    store = create_table(spark, new_run_folder(spark, "documents"), read_table(spark, tables_dir, "doc_store"))
-    stored, failed = append_documents(store, common.feed_lines(spark, tables_dir))
-    log.info("document collection %s: %d lines could not be stored", store.root, failed)
-    return stored.select(F.col("doc_id").alias("line_id"), "doc")
-
-
-def document_store(spark: SparkSession, tables_dir: str) -> VersionedTable:
-    """A fresh versioned copy of the document collection to edit."""
-    return create_table(spark, new_run_folder(spark, "documents"), read_table(spark, tables_dir, "doc_store"))
+    path = new_run_folder(spark, "documents")
+    failed = append_documents(spark, path, common.feed_lines(spark, tables_dir))
+    log.info("document collection %s: %d lines could not be stored", path, failed)
+    return spark.read.schema(DOCUMENTS).parquet(path).select(F.col("doc_id").alias("line_id"), "doc")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from brandpulse.operators import enrich
 from brandpulse.operators import graph as g
 from brandpulse.operators.graph_store import GraphStore
-from brandpulse.sources.feed import parse_posts, read_posts
+from brandpulse.sources.feed import parse_posts, read_numbered_posts
 
 
 def rebuild_graph(
@@ -29,10 +29,10 @@ def rebuild_graph(
 def rebuild_graph_from_file(
     spark: SparkSession, posts_path: str, company: str, lexicon: DataFrame, store_path: str, min_posts: int = 2
 ) -> int:
-    """The same rebuild from a JSON-lines post file; first-seen order is event time."""
+    """The same rebuild from JSON-lines post files; a post keeps the values of its first line."""
     store = GraphStore(spark, store_path)
     store.clear()
-    posts, _ = parse_posts(read_posts(spark, posts_path))
-    mentions = enrich.to_mentions(posts, None, lexicon, hashtags_col="hashtags", company=company)
-    graph = g.prune_graph(g.build_graph(mentions), min_posts)
+    posts, _ = parse_posts(read_numbered_posts(spark, posts_path), keep=["line_id"])
+    mentions = enrich.to_mentions(posts, None, lexicon, keep=["line_id"], hashtags_col="hashtags", company=company)
+    graph = g.prune_graph(g.build_graph(mentions, order=("line_id", "company_pos")), min_posts)
     return store.write(graph)

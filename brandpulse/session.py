@@ -84,21 +84,18 @@ def scale_settings(input_bytes: int, partition_bytes: int = 256 << 20) -> dict[s
     }
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists on the storage the session reads from.
+def _file_system(spark: SparkSession, path: str):
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
-    Asks the Hadoop file system for the path; where that API is not reachable from Python
-    (a remote session), it tries to read the path's schema instead.
-    """
-    jvm = getattr(spark, "_jvm", None)
-    jsc = getattr(spark, "_jsc", None)
-    if jvm is not None and jsc is not None:
-        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-        return bool(hadoop_path.getFileSystem(jsc.hadoopConfiguration()).exists(hadoop_path))
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return False
-        raise
+
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The files and folders that match ``pattern`` on the storage the session reads from."""
+    file_system, hadoop_path = _file_system(spark, pattern)
+    return [status.getPath().toString() for status in file_system.globStatus(hadoop_path) or []]
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder; callers pass only folders that they have written themselves."""
+    file_system, hadoop_path = _file_system(spark, path)
+    file_system.delete(hadoop_path, True)

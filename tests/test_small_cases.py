@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from brandpulse.algorithms import louvain, modularity
 from brandpulse.algorithms.louvain import undirected_edges
 from brandpulse.operators import analytics, tables
-from brandpulse.operators.tables import VersionedTable, create_table
+from brandpulse.operators.tables import VersionedTable
 from brandpulse.session import new_run_folder
 from brandpulse.sources.feed import parse_posts
 
@@ -38,20 +38,22 @@ def test_token_counts_keep_case_punctuation_and_line_breaks(spark):
 
 
 def test_documents_append_and_delete(spark):
-    store = VersionedTable(spark, new_run_folder(spark, "docs-test"))
+    path = new_run_folder(spark, "docs-test")
     lines = spark.createDataFrame(
         [(1, '{"k":1}'), (2, '{"k":2}'), (3, '{"z":[1]}'), (4, "not json"), (5, "")], "line_id long, value string"
     )
-    stored, failed = tables.append_documents(store, lines)
-    assert failed == 2
-    assert sorted(r.doc_id for r in stored.collect()) == [1, 2, 3]
-    _, deleted = tables.delete_where(store, tables.document_path("doc", "$.k", "int") == 1)
-    assert deleted == 1
+    assert tables.append_documents(spark, path, lines) == 2
+    assert tables.append_documents(spark, path, lines.limit(1)) == 0
+    docs = spark.read.parquet(path)
+    assert sorted(r.doc_id for r in docs.collect()) == [1, 1, 2, 3]
+    store = VersionedTable(spark, new_run_folder(spark, "docs-edit-test"), start=docs)
+    assert tables.delete_where(store, tables.document_path("doc", "$.k", "int") == 1) == 2
+    assert docs.count() == 4
     assert sorted(r.doc_id for r in store.read().collect()) == [2, 3]
     tables.truncate(store)
     assert store.read().count() == 0
     assert store.read().columns == ["doc_id", "stored_at", "doc"]
-    tables.append_documents(store, lines.limit(1))
+    tables.append_documents(spark, store.folders.path(store.version()), lines.limit(1))
     assert store.read().count() == 1
 
 
@@ -60,7 +62,8 @@ def _index_rows(spark, values):
 
 
 def test_index_by_position_and_delete_range(spark):
-    store = create_table(spark, new_run_folder(spark, "index-test"), spark.createDataFrame([], "_id long, Company string, Sentiment double"))
+    empty = spark.createDataFrame([], "_id long, Company string, Sentiment double")
+    store = VersionedTable(spark, new_run_folder(spark, "index-test"), start=empty)
     tables.index_rows(store, _index_rows(spark, ["a", "b", "c"]), ["pos"])
     tables.index_rows(store, _index_rows(spark, ["x"]), ["pos"])
     assert sorted((r._id, r.Company) for r in store.read().collect()) == [(0, "x"), (1, "b"), (2, "c")]
@@ -86,7 +89,9 @@ def test_publish_replaces_and_keeps_on_empty(spark):
 def test_number_rows_is_dense_and_ordered(spark):
     # A permutation of 0..19999 spread over 13 input partitions of uneven content.
     df = spark.range(0, 20000, 1, 13).select(((F.col("id") * 7919) % 20000).alias("k"))
-    numbered = tables.number_rows(df, ["k"]).collect()
+    numbered, n = tables.number_rows(df, new_run_folder(spark, "number-test"), ["k"])
+    assert n == 20000
+    numbered = numbered.collect()
     assert sorted(r._id for r in numbered) == list(range(20000))
     assert all(r._id == r.k for r in numbered)
 
@@ -111,37 +116,35 @@ def test_publish_can_empty_the_table_when_asked(spark):
     assert store.read().count() == 0
 
 
-def test_graph_compaction_keeps_content(spark, data_root):
-    from brandpulse.operators import graph as g
+def test_replaced_versions_are_removed_and_readers_skip_unfinished_ones(spark):
+    import os
+
+    store = VersionedTable(spark, new_run_folder(spark, "upkeep-test"))
+    for n in range(5):
+        store.overwrite(spark.range(n))
+    os.makedirs(f"{store.folders.path(5)}/_temporary".removeprefix("file:"))
+    assert store.version() == 4 and store.read().count() == 4
+    assert store.remove_replaced(keep=1) == 3
+    assert store.remove_replaced() == 1 and store.remove_replaced() == 0
+    assert store.read().count() == 4
+    assert store.overwrite(spark.range(9)) == 6 and store.read().count() == 9
+
+
+def test_merging_mentions_again_leaves_the_stored_graph_as_it_is(spark, data_root):
     from brandpulse.operators.graph_store import GraphStore
     from brandpulse.plans import common
     from tests.compare import norm
 
     log = common.mention_log(spark, f"{data_root}/sf0.001")
-    store = GraphStore(spark, new_run_folder(spark, "compact-test"))
-    for b in range(3):
-        store.merge(log.filter(F.col("batch_id") % 3 == b))
-    before = {n: sorted(tuple(norm(v) for v in r) for r in df.collect()) for n, df in store.read().tables().items()}
-    assert store.segment_count() == 15
-    store.compact()
-    assert store.segment_count() == 5
-    after = {n: sorted(tuple(norm(v) for v in r) for r in df.collect()) for n, df in store.read().tables().items()}
-    assert before == after
-    assert g.hashtag_summary(store.read()).count() == len(after["hashtag"])
+    store = GraphStore(spark, new_run_folder(spark, "merge-test"))
 
+    def content():
+        return {n: sorted(tuple(norm(v) for v in r) for r in df.collect()) for n, df in store.read().tables().items()}
 
-def test_document_compaction_remembers_stored_batches(spark):
-    store = VersionedTable(spark, new_run_folder(spark, "docs-compact-test"))
     for b in range(3):
-        lines = spark.createDataFrame([(b * 10 + i, f'{{"k":{b}}}') for i in range(2)], "line_id long, value string")
-        tables.append_documents(store, lines, batch_id=b)
-    store.compact()
-    assert len(store._head()["segments"]) == 1
-    again = spark.createDataFrame([(20, '{"k":2}'), (21, '{"k":2}')], "line_id long, value string")
-    tables.append_documents(store, again, batch_id=2)
-    assert store.read().count() == 6
-    tables.append_documents(store, again.selectExpr("line_id + 10 as line_id", "value"), batch_id=3)
-    assert store.read().count() == 8
+        store.merge(log.filter(F.col("batch_id") % 3 == b))
+    before = content()
+    assert store.merge(log) == 3 and content() == before
 
 
 def test_spread_only_widens_narrow_inputs(spark):
