@@ -12,16 +12,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brandpulse.functions.rounding import round_dashboard
-from brandpulse.functions.sentiment import score_sentiment
+from brandpulse.functions.sentiment import Lexicon, score_sentiment
 from brandpulse.functions.text import date_key, keyword_tokens, post_timestamp, time_key
 
 # A watch list of up to this many names is inlined into the plan; a longer one is joined.
 MAX_INLINE_COMPANIES = 10_000
 
 
-def watch_list(watchlist: DataFrame, max_rows: int | None = None) -> list[tuple[int, str]] | None:
+def watch_list(watchlist: DataFrame | list, max_rows: int | None = None) -> list[tuple[int, str]] | None:
     """The ``(position, company)`` pairs of a watch-list table in position order, or None if
-    it is too long to inline."""
+    it is too long to inline.  A list of such pairs is returned as it is."""
+    if isinstance(watchlist, list):
+        return watchlist
     max_rows = MAX_INLINE_COMPANIES if max_rows is None else max_rows
     rows = watchlist.select("position", "company").limit(max_rows + 1).collect()
     if len(rows) > max_rows:
@@ -195,8 +197,8 @@ MENTION_COLUMNS = [
 
 def to_mentions(
     posts: DataFrame,
-    watchlist: DataFrame | None,
-    lexicon: DataFrame,
+    watchlist: DataFrame | list | None,
+    lexicon: DataFrame | Lexicon,
     keep: Sequence[str] = (),
     hashtags_col: str | None = None,
     company: str | None = None,
@@ -207,7 +209,8 @@ def to_mentions(
     ready ``hashtags_col`` of bare tag texts.  Each post is tagged first, so that only posts
     naming a company are scored, and scored once however many companies it names.  With a
     fixed ``company`` instead of a watch list, every post gets that company.
-    With a watch list or lexicon too long to inline, ``keep`` must identify a post row.
+    With a watch list or lexicon too long to inline, ``keep`` must identify a post row.  A job that calls
+    this many times can pass what :func:`watch_list` and ``Lexicon.from_table`` give instead of the tables.
     Columns: ``keep``, then id, company, company_pos, sentiment, retweet_count, date, time,
     ts and hashtags (with '#').
     """
