@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from brandpulse.functions.sentiment import score_sentiment as score
-from brandpulse.operators import analytics, enrich
+from brandpulse.functions.text import hashtag_tokens
+from brandpulse.operators import analytics, approx, enrich
 from brandpulse.plans import common
+from brandpulse.session import new_run_folder
 
 
 def track_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -95,3 +97,12 @@ def company_top_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     top = tagged.withColumn("rank", rank).filter("rank <= 10")
     scored = score(top, common.lexicon(spark, tables_dir), key_cols=["company", "rank"])
     return scored.select("company", "rank", "id_str", "text", "retweet_count", "sentiment")
+
+
+def rolling_day_hashtags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten most used hashtags of the last 24 hours, for every full hour, from one stored sketch per hour."""
+    p = enrich.date_time_keys(common.posts(spark, tables_dir).select("created_at", "text"))
+    tokens = p.select("ts", F.explode(hashtag_tokens(F.col("text"))).alias("token"))
+    path = new_run_folder(spark, "hashtag-sketches")
+    approx.hourly_token_sketches(tokens).write.parquet(path)
+    return approx.rolling_top_tokens(spark.read.parquet(path))
