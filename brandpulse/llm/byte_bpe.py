@@ -11,6 +11,7 @@ import base64
 import functools
 import io
 import struct
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -24,7 +25,9 @@ SPLIT_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
+# How many pieces, and of which length, an encoder remembers within a task: some 50 MB.
 _CACHED_PIECES = 250_000
+_CACHED_LENGTH = 64
 
 
 def byte_characters() -> list[str]:
@@ -91,7 +94,11 @@ class ByteBpe:
             mapped = [piece.encode().decode("latin-1").translate(self.characters) for piece in new]
             ids = self.model.encode(mapped, num_threads=1)
             self.pieces.update((piece, np.array(own, "<u4").tobytes()) for piece, own in zip(new, ids, strict=True))
-        return b"".join([self.pieces[piece] for piece in pieces])
+        ids = b"".join([self.pieces[piece] for piece in pieces])
+        for piece in new:
+            if len(piece) > _CACHED_LENGTH:
+                del self.pieces[piece]
+        return ids
 
     def decode(self, ids: bytes) -> bytes:
         tokens = self.tokens
@@ -112,10 +119,15 @@ def round_trip(text: Column | str, ranks_path: str, pattern: str = SPLIT_PATTERN
     """
 
     @F.pandas_udf("ids binary, decoded binary")
-    def convert(texts: pd.Series) -> pd.DataFrame:
+    def convert(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         bpe = _loaded(ranks_path, pattern)
-        ids = [bpe.encode(value) for value in texts]
-        return pd.DataFrame({"ids": ids, "decoded": [bpe.decode(own) for own in ids]}, dtype=object)
+        try:
+            for texts in batches:
+                ids = [bpe.encode(value) for value in texts]
+                yield pd.DataFrame({"ids": ids, "decoded": [bpe.decode(own) for own in ids]}, dtype=object)
+        finally:
+            # Workers outlive their tasks, and the next one may do something else.
+            bpe.pieces.clear()
 
     return convert(text)
 

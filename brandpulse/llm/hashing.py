@@ -34,13 +34,13 @@ def uniform(values: np.ndarray) -> np.ndarray:
 def _power_table(base: int, size: int) -> np.ndarray:
     table = _powers.get(base)
     if table is None or len(table) < size:
-        table = np.full(max(size, 1 << 20), base, dtype=np.uint64)
+        table = np.full(max(size, 1 << 19), base, dtype=np.uint64)
         table[0] = 1
         table = _powers[base] = np.multiply.accumulate(table)
     return table[:size]
 
 
-def text_slices(texts: list, max_chars: int = 1 << 20) -> Iterator[slice]:
+def text_slices(texts: list, max_chars: int = 1 << 18) -> Iterator[slice]:
     """Consecutive slices of ``texts`` of about ``max_chars`` characters, one text at least."""
     start, size = 0, 0
     for i, text in enumerate(texts):

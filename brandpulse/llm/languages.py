@@ -22,6 +22,8 @@ UNKNOWN = "und"
 DIMENSIONS = 1024
 RUN = 3
 _SCALE = 2**20
+# Vectors of letter runs that are held at once: 16 MB.
+_RUNS_AT_ONCE = 4096
 
 
 @functools.lru_cache(maxsize=1)
@@ -57,25 +59,27 @@ def text_profiles(texts: list) -> np.ndarray:
     """The profile of each text, scaled to length one; zeros for a text without letters."""
     own = [np.unique(letter_runs(text), return_counts=True) for text in texts]
     profiles = np.zeros((len(texts), DIMENSIONS), dtype=np.float32)
+    counts = np.concatenate([counts for _, counts in own]).astype(np.float32)
     runs, which = np.unique(np.concatenate([runs for runs, _ in own]), return_inverse=True)
-    vectors, start = run_vectors(runs), 0
-    for profile, (_, counts) in zip(profiles, own, strict=True):
-        if len(counts):
-            profile[:] = counts.astype(np.float32) @ vectors[which[start : start + len(counts)]]
-            start += len(counts)
+    owner = np.repeat(np.arange(len(texts)), [len(runs) for runs, _ in own])
+    for first in range(0, len(runs), _RUNS_AT_ONCE):
+        vectors = run_vectors(runs[first : first + _RUNS_AT_ONCE])
+        inside = np.flatnonzero((which >= first) & (which < first + _RUNS_AT_ONCE))
+        present, starts = np.unique(owner[inside], return_index=True)
+        for text, rows in zip(present, np.split(inside, starts[1:]), strict=True):
+            profiles[text] += counts[rows] @ vectors[which[rows] - first]
     return profiles / np.maximum(np.linalg.norm(profiles, axis=1, keepdims=True), 1e-9)
 
 
 def learn_languages(
-    labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", per_language: int = 2000, languages: int = 500
+    labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", per_language: int = 2000
 ) -> dict[str, np.ndarray]:
     """The profile of each language in ``labelled``.
 
-    About ``per_language`` rows of each language are used, drawn at random, and the
-    ``languages`` most frequent ones.  Null texts and labels, and texts without letters, teach nothing.
+    About ``per_language`` rows of each language are used, drawn at random.  Null texts and labels, and texts without letters, teach nothing.
     """
     labelled = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where("text <> '' AND lang IS NOT NULL")
-    counts = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(languages).collect()
+    counts = labelled.groupBy("lang").count().collect()
     if not counts:
         return {}
     share = F.create_map(*[F.lit(value) for row in counts for value in (row["lang"], per_language / row["count"])])
