@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,6 +25,8 @@ from brandpulse.llm.components import connected_components
 from brandpulse.llm.hashing import mix, shingle_hashes, text_slices, uniform, word_hashes
 
 _NEXT_DART = np.uint64(0xD1342543DE82EF95)
+# How many documents of a group tell which shingles are common in it.
+_COUNTED = 48
 
 
 def dart_signatures(
@@ -114,9 +116,10 @@ def near_duplicate_classes(
 
     Texts with the same words are grouped by digest first and go on as one.  In each bucket of
     colliding documents, all are compared with a hub, the one that meets the most others.
-    Documents that this leaves in another component than the hub are then compared with those of the
-    bucket's other components that can be linked with them: most must share a shingle that the hub
-    lacks.  A large group of edited copies thus costs about one comparison per copy and band.
+    Where this leaves several components around a hub, documents are compared that differ in the same
+    way from what the hub's group has in common: first with one of those they meet, then, if they are still in
+    different components, with each.  Edited copies of one text hardly meet, so even a large group
+    without the text itself costs a few comparisons per copy.
 
     A null text, or one without words, is a class of its own.  Rows with the same id count as one
     document that has all their links; each returns a row, all marked alike.  A null id is
@@ -156,15 +159,15 @@ def near_duplicate_classes(
     linked = connected_components(_links(compared, similarity))
 
     # Buckets of three or more may hold links between documents that are unlike the hub.
-    crowded = members.where("n > 2 AND id <> hub").join(linked.withColumnRenamed("node", "id"), "id", "left")
-    crowded = crowded.join(compared.withColumnRenamed("other", "hub"), ["id", "hub"])
-    hubs = linked.select(F.col("node").alias("hub"), F.col("component").alias("hub_component"))
-    apart = F.coalesce("component", "id") != F.coalesce("hub_component", "hub")
-    crowded = crowded.join(hubs, "hub", "left").select(
-        "band", "hub", "id", F.coalesce("component", "id").alias("component"), "size", "shared", apart.alias("apart")
-    )
-    more = _compared(_unlike_hub(cut_lineage(crowded), sets, similarity), sets)
-    linked = connected_components(linked.toDF("a", "b").union(_links(more, similarity)))
+    crowded = members.where("n > 2 AND id <> hub").select("hub", "id").distinct()
+    groups = cut_lineage(_with_component(_with_component(crowded, linked, "id"), linked, "hub"))
+    groups = groups.join(groups.where("component <> hub_component").select("hub").distinct(), "hub", "left_semi")
+    places = cut_lineage(_meeting_places(cut_lineage(groups.select("hub", "id", "component")), sets, similarity))
+    near = _links(_compared(_with_center(places, similarity), sets), similarity)
+    linked = connected_components(linked.toDF("a", "b").union(near))
+    apart = _with_component(places.where("mine >= -1").drop("component"), linked, "id")
+    near = _links(_compared(_apart(cut_lineage(apart), similarity), sets), similarity)
+    linked = connected_components(linked.toDF("a", "b").union(near))
 
     classes = texts.join(linked, texts["first"] == linked["node"], "left")
     classes = classes.select("digest", F.coalesce("component", "first").alias("class_id"))
@@ -177,39 +180,108 @@ def _links(compared: DataFrame, similarity: float) -> DataFrame:
     return compared.where(F.col("similarity") >= similarity).select(F.col("id").alias("a"), F.col("other").alias("b"))
 
 
-def _unlike_hub(crowded: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """The pairs ``id``, ``other`` of one bucket that can be linked though one of them is unlike the hub.
+def _with_component(rows: DataFrame, linked: DataFrame, column: str) -> DataFrame:
+    """``rows`` with the component of the document in ``column``: itself where it has no link."""
+    name = "component" if column == "id" else f"{column}_component"
+    rows = rows.join(linked.toDF(column, "_component"), column, "left")
+    return rows.withColumn(name, F.coalesce("_component", column)).drop("_component")
 
-    Documents that share no shingle beyond the hub's have at most as many in common as either
-    shares with the hub.  Where that is too few for a link, they must share one that the hub
-    lacks, and an equi-join on those finds them.  Edited copies of one text each differ from it
-    in their own way, so hardly any meet there.
-    """
-    names = ("id", "component", "size", "shared")
 
-    def pairs(rows: DataFrame, key: list[str]) -> DataFrame:
-        others = rows.where("apart").select(*key, *[F.col(name).alias(f"other_{name}") for name in names])
-        return rows.join(others, key).where("component <> other_component AND (NOT apart OR id < other_id)")
+def _common_shingles(groups: DataFrame, sets: DataFrame) -> DataFrame:
+    """``hub`` and ``common``, the shingles that a quarter of its group holds, the most frequent first.
 
-    enough = similarity / (1 + similarity) * (F.col("size") + F.col("other_size")) - 1e-6
-    within = pairs(crowded, ["band"]).where(F.least("shared", "other_shared") >= enough)
+    They are counted in up to ``_COUNTED`` documents of each group.  Which ones they are decides only how many
+    documents are compared, not which links are found.
+    """
 
-    def beyond(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def unpack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            both = zip(batch["shingles"], batch["hub_shingles"], strict=True)
-            own = [np.setdiff1d(np.frombuffer(one, np.int64), np.frombuffer(hub, np.int64), True) for one, hub in both]
-            if own:
-                rows = batch[kept].iloc[np.repeat(np.arange(len(own)), [len(part) for part in own])]
-                yield rows.assign(shingle=np.concatenate(own))
-
-    kept = ["hub", *names, "apart"]
-    rows = crowded.select(*kept).distinct().join(crowded.where("apart").select("hub").distinct(), "hub", "left_semi")
-    schema = T.StructType([*rows.select(*kept).schema.fields, T.StructField("shingle", T.LongType())])
-    rows = rows.join(sets, "id").join(sets.toDF("hub", "hub_shingles"), "hub")
-    shingles = cut_lineage(rows.select(*kept, "shingles", "hub_shingles").mapInPandas(beyond, schema))
-    most = F.least("shared", "other_shared") + F.least(F.col("size") - F.col("shared"), F.col("other_size") - F.col("other_shared"))
-    outside = pairs(shingles, ["hub", "shingle"]).where(most >= enough)
-    return within.select("id", "other_id").union(outside.select("id", "other_id")).toDF("id", "other")
+            for hub, packed in zip(batch["hub"], batch["shingles"], strict=True):
+                yield pd.DataFrame({"hub": hub, "shingle": np.frombuffer(packed, np.int64)})
+
+    order = Window.partitionBy("hub").orderBy(F.xxhash64("id"), "id")
+    some = groups.select("hub", "id", F.row_number().over(order).alias("place")).where(F.col("place") <= _COUNTED)
+    schema = T.StructType([groups.schema["hub"], T.StructField("shingle", T.LongType())])
+    held = some.join(sets, "id").select("hub", "shingles").mapInPandas(unpack, schema)
+    held = held.groupBy("hub", "shingle").agg(F.count(F.lit(1)).alias("held"))
+    sizes = groups.groupBy("hub").agg(F.least(F.count(F.lit(1)), F.lit(_COUNTED)).alias("counted"))
+    frequent = held.join(sizes, "hub").where("4 * held >= counted").groupBy("hub")
+    ranked = F.sort_array(F.collect_list(F.struct("held", "shingle")), asc=False)
+    return frequent.agg(F.transform(ranked, lambda one: one["shingle"]).alias("common"))
+
+
+def _meeting_places(groups: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """The keys under which documents of a group meet if they can be linked.
+
+    Two edited copies of one text differ from the shingles ``common`` to their group, each in its own way.  To be linked,
+    they must do one of three things.
+
+    - Share a shingle that is not common.  They meet there, with ``mine`` and ``theirs`` -1.
+    - Lack the same common shingles, so many of them that they meet in the most frequent few that each lacks.
+      How many those are depends on how much the other has in common; documents are dealt to levels by that.
+      They meet where each one's own level, ``mine``, is what the other calls ``theirs``.
+    - Have so much in common that both are also linked with the document that has the most.  All of a group
+      meet it with ``mine`` and ``theirs`` -2.
+    """
+    part = similarity / (1 + similarity)
+    kept = groups.columns
+
+    def places(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for start in range(0, len(batch), 64):
+                some = batch.iloc[start : start + 64]
+                found = [_places(np.frombuffer(own, np.int64), common, part) for own, common in zip(some["shingles"], some["common"], strict=True)]
+                rows = some[kept].iloc[np.repeat(np.arange(len(found)), [len(one) for one in found])].reset_index(drop=True)
+                yield rows.join(pd.DataFrame(np.concatenate(found), columns=names))
+
+    names = ["size", "shared", "shingle", "mine", "theirs"]
+    rows = groups.join(sets, "id").join(_common_shingles(groups, sets), "hub").select(*kept, "shingles", "common")
+    return rows.mapInPandas(places, T.StructType([*groups.schema.fields, *[T.StructField(name, T.LongType()) for name in names]]))
+
+
+def _places(own: np.ndarray, common: np.ndarray, part: float) -> np.ndarray:
+    """The rows of :func:`_meeting_places` for one document; a link needs ``part`` of both sizes in common."""
+    missing = common[~np.isin(common, own)]
+    shared = len(common) - len(missing)
+    need, width = part * len(own), max(1.0, len(common) / 32)
+    level = math.ceil((shared - need) / width - 1e-9)
+    # What the other shares beyond its own need must cover this one's, and the other way round.
+    most = min(len(common) * (1 - part), (shared - need) * (1 - part) / part)
+    keys = [(np.zeros(1, np.int64), -2, -2), (np.setdiff1d(own, common, True), -1, -1)]
+    for other in range(math.ceil(need / width - 1e-6), math.ceil(most / width + 1e-6) + 1):
+        keys.append((missing[: math.floor(other * width - need + 1e-6) + 1], level, other))
+    rows = [np.stack(np.broadcast_arrays(len(own), shared, shingles, mine, theirs), axis=1) for shingles, mine, theirs in keys]
+    return np.concatenate(rows)
+
+
+def _can_link(similarity: float) -> Column:
+    """Whether two documents that met may be similar enough, by their sizes and what they share with the common shingles."""
+    beyond = F.least(F.col("size") - F.col("shared"), F.col("other_size") - F.col("other_shared"))
+    most = F.least("shared", "other_shared") + F.when(F.col("mine") < 0, beyond).otherwise(0)
+    enough = similarity / (1 + similarity) * (F.col("size") + F.col("other_size")) - 1e-6
+    return (F.col("component") != F.col("other_component")) & (most >= enough)
+
+
+def _with_center(places: DataFrame, similarity: float) -> DataFrame:
+    """The pairs ``id``, ``other`` of each document with the one that has the most in common where they meet."""
+    spare = F.col("shared") - similarity / (1 + similarity) * F.col("size")
+    center = F.max_by(F.struct("id", "component", "size", "shared"), F.struct(spare, "id")).alias("center")
+    centers = places.groupBy("hub", "shingle", F.col("theirs").alias("mine"), F.col("mine").alias("theirs")).agg(center)
+    others = [F.col(f"center.{name}").alias(f"other_{name}") for name in ("component", "size", "shared")]
+    centers = centers.select("hub", "shingle", "mine", "theirs", F.col("center.id").alias("other"), *others)
+    met = places.where("mine <= theirs").join(centers, ["hub", "shingle", "mine", "theirs"])
+    return met.where(_can_link(similarity)).select("id", "other")
+
+
+def _apart(places: DataFrame, similarity: float) -> DataFrame:
+    """The pairs ``id``, ``other`` that meet and are not in one component yet; the largest one's documents don't meet each other."""
+    counts = places.groupBy("hub", "component").agg(F.count(F.lit(1)).alias("n"))
+    largest = counts.groupBy("hub").agg(F.max_by("component", F.struct("n", "component")).alias("largest"))
+    places = places.join(largest, "hub").withColumn("apart", F.col("component") != F.col("largest")).drop("largest")
+    theirs = [F.col(name).alias(f"other_{name}") for name in ("id", "component", "size", "shared")]
+    others = places.where("apart").select("hub", "shingle", F.col("theirs").alias("mine"), F.col("mine").alias("theirs"), *theirs)
+    met = places.join(others, ["hub", "shingle", "mine", "theirs"]).where("NOT apart OR id < other_id")
+    return met.where(_can_link(similarity)).select("id", F.col("other_id").alias("other"))
 
 
 def _shingle_sets(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:

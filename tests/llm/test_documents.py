@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pytest
 
+from brandpulse.llm import near_duplicates
 from brandpulse.llm.components import connected_components
 from brandpulse.llm.hashing import mix, shingle_hashes, word_hashes
 from brandpulse.llm.languages import UNKNOWN, identify_languages, learn_languages
@@ -67,6 +68,27 @@ def test_near_duplicates_equal_brute_force(spark):
     assert all(row["kept"] == (row["doc_id"] == row["class_id"]) for row in got) and len(got) == len(rows) + len(odd)
 
 
+def test_edited_copies_without_their_original_need_few_comparisons(spark, monkeypatch):
+    base, pick, compared = words("lost original", 150), random.Random(5), []
+    texts = [" ".join(edited(base, set(pick.sample(range(150), pick.randint(2, 6))))).replace("new", f"v{i}x") for i in range(400)]
+    compare = near_duplicates.with_similarity
+
+    def counted(pairs):
+        compared.append(pairs.count())
+        return compare(pairs)
+
+    monkeypatch.setattr(near_duplicates, "with_similarity", counted)
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {row["doc_id"]: row["class_id"] for row in near_duplicate_classes(table).collect()}
+    sets, root = [shingles(text) for text in texts], list(range(400))
+    links = [(i, j) for i in range(400) for j in range(i) if len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j])]
+    while any(root[i] != root[j] for i, j in links):
+        for i, j in links:
+            root[i] = root[j] = min(root[i], root[j])
+    assert got == dict(enumerate(root)) and 1 < len(set(root)) < 400
+    assert sum(compared) < 20 * len(texts)
+
+
 def test_components_of_paths_stars_and_loops(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 140)] + [(200, 200), (None, 3), (301, 300), (300, 301)]
     got = dict(connected_components(spark.createDataFrame(edges, "a long, b long")).collect())
