@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +26,9 @@ NAMES = {
 }
 OPENINGS = ["Licensed under", "Released under", "Distributed under", "This work is licensed under", "This file is licensed under"]
 
-# Whole licence texts, without their copyright lines.
+# Whole licence texts, without their copyright lines.  Longer ones are files named by SPDX identifier.
+TEXTS_FOLDER = Path(__file__).with_name("license_texts")
+TERMS_END = "END OF TERMS AND CONDITIONS"
 TEXTS = {
     "MIT": """MIT License
 Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
@@ -60,40 +64,58 @@ SPELLINGS = {
 }
 
 
+def license_texts() -> list[tuple[str, str]]:
+    """The whole texts: identifier and text, also without what follows the terms or with no title line."""
+    texts = [*TEXTS.items(), *((path.stem, path.read_text("utf-8")) for path in sorted(TEXTS_FOLDER.glob("*.txt")))]
+    terms = [(license, text.partition(TERMS_END)[0]) for license, text in texts if TERMS_END in text]
+    untitled = [(license, text.partition("\n")[2]) for license, text in texts if text.startswith(license.split("-")[0])]
+    return [*texts, *terms, *untitled]
+
+
 def known_licenses(spark: SparkSession) -> DataFrame:
     """The texts and notices above: ``license`` and ``text``."""
     notices = [(license, f"{opening} {article}{name}") for license, names in NAMES.items() for name in names for opening in OPENINGS for article in ("", "the ")]
-    return spark.createDataFrame([*notices, *TEXTS.items()], "license string, text string")
+    return spark.createDataFrame([*notices, *license_texts()], "license string, text string")
 
 
 def canonical_lines(text: Column | str) -> Column:
     """The lines of a text with letters, digits and single spaces only, in one case and spelling.
 
-    Copyright lines, which name a year or carry the sign, and lines without letters or digits are dropped.
+    Copyright lines, which name a year, carry the sign or reserve all rights, and lines without letters or
+    digits are dropped.
     """
     text = F.lower(text)
     for spelling, common in SPELLINGS.items():
         text = F.replace(text, F.lit(spelling), F.lit(common))
     lines = F.split(F.regexp_replace(text, r"[^\p{L}\p{N}\n]+", " "), "\n")
-    return F.filter(F.transform(lines, lambda line: F.trim(line)), lambda line: (line != "") & ~line.rlike(r"^(copyright )?(c )?\d{4}\b|^copyright c\b"))
+    return F.filter(F.transform(lines, lambda line: F.trim(line)), lambda line: (line != "") & ~line.rlike(r"^(copyright )?(c )?\d{4}\b|^copyright c\b|^all rights reserved$"))
 
 
 def find_licenses(docs: DataFrame, known: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Licences that documents hold: ``id_col``, ``license`` and ``whole_text``.
 
-    A licence is found where the canonical wording of a whole text, or of one line of it, has
-    the digest of a text in ``known`` (``license``, ``text``).  ``whole_text`` tells the two
-    apart.  A document has one row for each licence it holds, none without one; a licence
-    line that repeats counts once.  Null and empty texts hold none.  Repeated documents each return
-    their rows; other columns are ignored.
+    A licence is found where the canonical wording of a whole document has the digest of a text in ``known``
+    (``license``, ``text``), or where lines of it that follow each other have those of all the text's lines.
+    ``whole_text`` tells the two apart.  Inside a longer document, a text of several lines must be broken
+    into lines as in ``known``.
+
+    A document has one row for each licence it holds, none without one; a licence that repeats
+    counts once.  Null and empty texts hold none.  Rows with the same id count as one
+    document; other columns are ignored.
     """
-    docs = docs.select(F.col(id_col), canonical_lines(text_col).alias("_lines"))
-    whole = F.array_join("_lines", " ")
-    parts = F.array_distinct(F.concat(F.array(whole), "_lines"))
-    # The place of a part tells the whole text, which comes first, from a line.
-    found = docs.where(F.size("_lines") > 0).select(id_col, F.posexplode(parts).alias("_place", "_part"))
-    found = found.select(id_col, "_place", F.sha2("_part", 256).alias("_digest"))
-    digest = F.sha2(F.array_join(canonical_lines("text"), " "), 256)
-    known = known.where("text IS NOT NULL").select(digest.alias("_digest"), "license").distinct()
-    found = found.join(known, "_digest").select(id_col, "license", (F.col("_place") == 0).alias("whole_text"))
-    return found.groupBy(id_col, "license").agg(F.max("whole_text").alias("whole_text"))
+    found = docs.select(F.col(id_col).alias("_id"), F.posexplode(_digests(text_col)).alias("_place", "_digest"))
+    texts = known.where("text IS NOT NULL").select("license", _digests("text").alias("_digests")).distinct()
+    # The whole text comes first and is found alone; its lines are found together, in order.
+    lines = texts.select("license", F.col("_digests")[0].alias("_text"), F.size("_digests").alias("_n"), F.posexplode("_digests").alias("_at", "_digest"))
+    whole = F.col("_place") == 0
+    met = found.join(lines, "_digest").where(whole == (F.col("_at") == 0))
+    runs = met.groupBy("_id", "license", "_text", "_n", whole.alias("whole_text"), (F.col("_place") - F.col("_at")).alias("_start"))
+    runs = runs.agg(F.count_distinct("_place").alias("_found")).where("whole_text OR _found = _n - 1")
+    return runs.groupBy(F.col("_id").alias(id_col), "license").agg(F.max("whole_text").alias("whole_text"))
+
+
+def _digests(text: Column | str) -> Column:
+    """Digests of the canonical wording of a whole text and of each of its lines; none of a text without words."""
+    lines = canonical_lines(text)
+    parts = F.concat(F.array(F.array_join(lines, " ")), lines)
+    return F.transform(F.filter(parts, lambda part: part != ""), lambda part: F.sha2(part, 256))

@@ -9,7 +9,7 @@ from brandpulse.llm import near_duplicates
 from brandpulse.llm.components import connected_components
 from brandpulse.llm.hashing import mix, shingle_hashes, word_hashes
 from brandpulse.llm.languages import UNKNOWN, identify_languages, learn_languages
-from brandpulse.llm.licenses import TEXTS, find_licenses, known_licenses
+from brandpulse.llm.licenses import TEXTS, find_licenses, known_licenses, license_texts
 from brandpulse.llm.near_duplicates import dart_signatures, near_duplicate_classes
 from brandpulse.llm.passages import remove_passages, shared_passages
 
@@ -151,6 +151,24 @@ def test_licenses_in_whole_texts_and_lines(spark):
     assert got == [(1, "MIT", True), (2, "Apache-2.0", False), (3, "MIT", False)]
 
 
+def test_whole_licenses_alone_and_inside_longer_texts(spark):
+    known = license_texts()
+    assert {license for license, _ in known} >= {"MIT", "ISC", "Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0", "GPL-3.0", "LGPL-3.0", "MPL-2.0", "CC0-1.0"}
+    lines = lambda text: text.split("\n")
+    rows = []
+    for i, (_, text) in enumerate(known):
+        commented = "\n".join(f" * {line}" for line in lines(text))
+        middle = [line for line in lines(text) if line.strip()]
+        broken = "\n".join([*middle[:3], "an added line", *middle[3:]])
+        rows += [(4 * i, text.upper().replace("\n", " \n\n")), (4 * i + 1, f"/* made up\n * (c) 2020 Some One\n{commented}\n */\nint x;"), (4 * i + 2, broken), (4 * i + 3, "\n".join(middle[:-1]))]
+    got = {(row["doc_id"], row["license"]): row["whole_text"] for row in find_licenses(spark.createDataFrame(rows, "doc_id long, text string"), known_licenses(spark)).collect()}
+    for i, (license, text) in enumerate(known):
+        assert got[4 * i, license] and got[4 * i + 1, license] is False
+        if (license, text) in TEXTS.items():
+            assert (4 * i + 2, license) not in got and (4 * i + 3, license) not in got
+    assert find_licenses(spark.createDataFrame([], "doc_id long, text string"), known_licenses(spark)).count() == 0
+
+
 def test_languages_of_held_out_texts(spark):
     alphabets = {"aa": "abcdefgh", "bb": "efghijkl", "cc": "αβγδεζηθ"}
     make = lambda lang, seed: " ".join("".join(random.Random(f"{lang}{seed}{i}").choices(alphabets[lang], k=5)) for i in range(30))
