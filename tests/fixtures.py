@@ -6,7 +6,7 @@ the production ones.
 
 from pyspark.sql import types as T
 
-WATCH_LIST = ["google", "microsoft", "ibm", "sap", "amazon", "accenture", "bmw", "siemens", "nvidia", "apple"]
+WATCH_LIST = ["zentro", "quillo", "vexa", "ardent", "lumo"]
 
 # word, kind, value
 LEXICON = [
@@ -24,19 +24,16 @@ LEXICON = [
 
 # seq, id, time, text, hashtags, lang, retweet_count
 GOLDEN_POSTS = [
-    (1, "101", "10:00:01", "google cloud is good", ["AI", "Cloud", "Search"], "en", 0),
-    (2, "102", "10:00:04", "apple and google very good", ["AI", "Phone", "Search"], "en", 0),
-    (3, "103", "10:00:05", "apple phone is not good", ["Phone", "Battery"], "en", 0),
-    (4, "104", "10:01:30", "Google is great", ["AI"], "en", 0),
-    (5, "105", "10:02:00", "so disappointed, awful", ["Battery", "ERP"], "en", 0),
-    (6, "106", "10:03:10", "sap release today", ["ERP", "ai"], "en", 0),
-    (7, "107", "10:04:59", "ibm is great!", [], "en", 0),
-    (8, "108", "10:05:02", "bmw good but slow", ["EV", "EV", "Cloud"], "en", 0),
-    (9, "101", "10:00:01", "google cloud is good", ["AI", "Cloud", "Search"], "en", 7),
-    (10, "109", "10:20:00", "bmw bad", ["EV"], "en", 0),
-    (11, "110", "10:20:01", "nvidia good", ["GPU"], "en", 0),
-    (12, "111", "10:20:02", "nvidia bad", ["GPU"], "en", 0),
-    (13, "112", "10:20:03", "nvidia hoy", ["GPU"], "es", 0),
+    (1, "201", "09:00:02", "zentro kettle good", ["Kitchen", "Tea"], "en", 0),
+    (2, "202", "09:00:06", "vexa and zentro great!", ["Kitchen", "Steel"], "en", 0),
+    (3, "203", "09:01:10", "Vexa is awful", ["Steel"], "en", 0),
+    (4, "204", "09:02:20", "lumo lamp very bad", ["Light", "Tea"], "en", 0),
+    (5, "205", "09:04:59", "quillo never slow", [], "en", 0),
+    (6, "206", "09:05:05", "illumos disk good but awful", ["Disk", "Disk", "Light"], "en", 0),
+    (7, "201", "09:00:02", "zentro kettle good", ["Kitchen", "Tea"], "en", 4),
+    (8, "207", "09:30:00", "ardent hoy", ["Light", "Disk"], "es", 0),
+    (9, "208", "09:30:02", "vexa rail good", ["Rail"], "en", 0),
+    (10, "209", "09:30:04", "vexa rail bad", ["Rail", "rail"], "en", 0),
 ]
 
 POSTS_SCHEMA = T.StructType(

@@ -1,4 +1,4 @@
-"""The whole chain on thirteen hand-checked posts: tagging, scoring, graph, rankings,
+"""The whole chain on ten hand-checked posts: tagging, scoring, graph, rankings,
 sentiment labels, propagation, PageRank and windows."""
 
 import pytest
@@ -27,13 +27,11 @@ def pruned(mentions):
 def test_tagging_and_scores(spark, mentions):
     got = sorted((r.seq, r.company, r.sentiment) for r in mentions.collect())
     assert got == [
-        (1, "google", 0.5), (2, "apple", 0.75), (2, "google", 0.75), (3, "apple", -0.25),
-        (5, "sap", -0.875), (6, "sap", 0.0), (7, "ibm", 0.9375), (8, "bmw", 0.125),
-        (9, "google", 0.5), (10, "bmw", -0.5), (11, "nvidia", 0.5), (12, "nvidia", -0.5),
-        (13, "nvidia", 0.0),
+        (1, "zentro", 0.5), (2, "vexa", 0.9375), (2, "zentro", 0.9375), (4, "lumo", -0.75), (5, "quillo", 0.125),
+        (6, "lumo", -0.25), (7, "zentro", 0.5), (8, "ardent", 0.0), (9, "vexa", 0.5), (10, "vexa", -0.5),
     ]
     scores = score_sentiment(fixtures.golden_posts(spark), fixtures.lexicon(spark), key_cols=["seq"])
-    assert dict(scores.select("seq", "sentiment").collect())[4] == 0.75
+    assert dict(scores.select("seq", "sentiment").collect())[3] == -1.0
 
 
 def test_scores_by_join_equal_inline(spark):
@@ -45,100 +43,90 @@ def test_scores_by_join_equal_inline(spark):
 
 def test_track_filter_drops_case_miss_and_language(spark):
     kept = enrich.track_filter(fixtures.golden_posts(spark), fixtures.WATCH_LIST, ["en"])
-    assert sorted(r.seq for r in kept.collect()) == [1, 2, 3, 4, 6, 7, 8, 9, 10, 11, 12]
+    assert sorted(r.seq for r in kept.collect()) == [1, 2, 3, 4, 5, 7, 9, 10]
 
 
 def test_filters_and_dashboard_rounding(mentions):
-    assert enrich.with_hashtags(mentions).count() == 12
-    assert enrich.non_neutral(enrich.with_hashtags(mentions)).count() == 10
-    rows = enrich.dashboard_rows(mentions.filter("seq = 8")).collect()
-    assert [tuple(r) for r in rows] == [("bmw", 0.12)]
+    assert enrich.with_hashtags(mentions).count() == 9
+    assert enrich.non_neutral(enrich.with_hashtags(mentions)).count() == 8
+    rows = enrich.dashboard_rows(mentions.filter("seq = 5")).collect()
+    assert [tuple(r) for r in rows] == [("quillo", 0.12)]
 
 
 def test_graph_tables(mentions, pruned):
     full = graph.build_graph(mentions, ORDER)
-    assert full.company.count() == 5
-    assert full.post.count() == 10
-    assert full.hashtag.count() == 9
-    assert full.contains.count() == 18
-    assert graph.describes_edges(graph.graph_rows(mentions)).count() == 11
-    assert graph.minute_vertices(graph.created_on_edges(graph.graph_rows(mentions))).count() == 5
-    assert pruned.hashtag.count() == 8
-    assert pruned.contains.count() == 17
+    assert full.company.count() == 4
+    assert full.post.count() == 7
+    assert full.hashtag.count() == 7
+    assert full.contains.count() == 13
+    assert graph.describes_edges(graph.graph_rows(mentions)).count() == 8
+    assert graph.minute_vertices(graph.created_on_edges(graph.graph_rows(mentions))).count() == 4
+    assert pruned.hashtag.count() == 5
+    assert pruned.contains.count() == 11
     post = {r.post_id: r.retweet_count for r in full.post.collect()}
-    assert post["101"] == 0
+    assert post["201"] == 0
     about = dict(pruned.about.collect())
-    assert about == {
-        "#AI": "google", "#Battery": "apple", "#Cloud": "google", "#ERP": "sap",
-        "#EV": "bmw", "#GPU": "nvidia", "#Phone": "google", "#Search": "google",
-    }
+    assert about == {"#Kitchen": "zentro", "#Tea": "zentro", "#Light": "lumo", "#Disk": "lumo", "#Rail": "vexa"}
 
 
 def test_hashtag_statistics(pruned):
     means = dict(analytics.hashtag_sentiment(pruned).collect())
-    assert means == pytest.approx(
-        {"#AI": 0.625, "#Battery": -0.5625, "#Cloud": 0.3125, "#ERP": -0.4375,
-         "#EV": -0.1875, "#GPU": 0.0, "#Phone": 0.25, "#Search": 0.625}
-    )
+    assert means == pytest.approx({"#Kitchen": 0.71875, "#Tea": -0.125, "#Light": -1 / 3, "#Disk": -0.125, "#Rail": 0.0})
     prob = {r.hashtag: r.prob_1 for r in analytics.hashtag_probabilities(pruned).collect()}
-    assert prob["#Battery"] == pytest.approx(0.21875)
+    assert prob["#Tea"] == pytest.approx(0.4375)
     labels = dict(analytics.hashtag_labels(pruned).collect())
-    assert labels == {"#AI": 1, "#Battery": -1, "#Cloud": 1, "#ERP": -1, "#EV": -1, "#GPU": 0, "#Phone": 1, "#Search": 1}
+    assert labels == {"#Kitchen": 1, "#Tea": -1, "#Light": -1, "#Disk": -1, "#Rail": 0}
     positive = [r.hashtag for r in analytics.positive_hashtags(pruned).collect()]
-    assert positive == ["#AI", "#Search", "#Cloud", "#Phone"]
+    assert positive == ["#Kitchen"]
 
 
 def test_rankings(pruned):
     trending = [tuple(r) for r in analytics.trending_companies(pruned).collect()]
-    assert trending == [(1, 8, "google"), (2, 3, "nvidia"), (3, 2, "apple"), (4, 2, "bmw"), (5, 2, "sap")]
-    top = analytics.top_hashtags_by_company(pruned).filter("company = 'google'").orderBy("rank")
-    assert [r.hashtag for r in top.collect()] == ["#AI", "#Cloud", "#Phone"]
+    assert trending == [(1, 5, "lumo"), (2, 4, "zentro"), (3, 2, "vexa")]
+    top = analytics.top_hashtags_by_company(pruned).filter("company = 'lumo'").orderBy("rank")
+    assert [r.hashtag for r in top.collect()] == ["#Light", "#Disk"]
 
 
 def test_cooccurrence(pruned):
     edges = {(r.src, r.dst): r.weight for r in analytics.cooccurrence_graph(pruned).collect()}
-    assert len(edges) == 16
-    assert edges[("#AI", "#Search")] == 2 and edges[("#Search", "#AI")] == 2
-    assert all(w == 1 for k, w in edges.items() if set(k) != {"#AI", "#Search"})
+    one_way = {("#Kitchen", "#Tea"): 1, ("#Light", "#Tea"): 1, ("#Disk", "#Light"): 2}
+    assert edges == one_way | {(dst, src): weight for (src, dst), weight in one_way.items()}
 
 
 def test_label_propagation_reports_first_post(pruned):
     communities = dict(hashtag_communities(pruned).collect())
-    assert communities["#AI"] == "p:101"
-    assert communities["#GPU"] == "p:110"
-    assert communities["#EV"] == "p:108"
+    assert communities == {"#Kitchen": "p:201", "#Tea": "p:201", "#Light": "p:204", "#Disk": "p:206", "#Rail": "p:208"}
 
 
 def test_propagated_sentiment(pruned):
     _, final = propagated_labels(pruned)
-    assert dict(final.collect()) == {
-        "#AI": 1, "#Battery": -1, "#Cloud": 1, "#ERP": -1, "#EV": 1, "#GPU": 0, "#Phone": 1, "#Search": 1
-    }
+    # Only '#Kitchen' has a neighbour of another sign and none of its own.
+    assert dict(final.collect()) == {"#Kitchen": -1, "#Tea": -1, "#Light": -1, "#Disk": -1, "#Rail": 0}
 
 
 def test_pagerank_and_popularity(pruned):
     scores = {r.vid: r.score for r in graph_scores(pruned).collect()}
-    assert scores["p:101"] == pytest.approx(0.15)
-    expected = {"#AI": 0.235, "#Battery": 0.2775, "#Cloud": 0.25625, "#ERP": 0.34125, "#EV": 0.34125,
-                "#GPU": 0.5325, "#Phone": 0.25625, "#Search": 0.235, "c:google": 0.985125,
-                "c:nvidia": 0.602625, "c:apple": 0.385875, "c:bmw": 0.4400625, "c:sap": 0.4400625}
+    assert scores["p:201"] == pytest.approx(0.15)
+    expected = {"#Kitchen": 0.34125, "#Tea": 0.2775, "#Light": 0.34125, "#Disk": 0.2775, "#Rail": 0.405,
+                "c:zentro": 0.6759375, "c:lumo": 0.6759375, "c:vexa": 0.49425}
     for vid, value in expected.items():
         assert scores[vid] == pytest.approx(value, abs=1e-12)
     scored = graph_scores(pruned)
-    assert analytics.popular_hashtags(pruned, scored).count() == 6
+    assert analytics.popular_hashtags(pruned, scored).count() == 5
     companies = analytics.popular_companies(pruned, scored).collect()
     by_score = {r.score: (r.popular_companies, r.avg_sentiment) for r in companies}
-    assert by_score[0.985125] == (["google"], pytest.approx(0.453125))
-    assert by_score[0.4400625][0] == ["bmw", "sap"]
+    # Nine paths from both companies' hashtags to posts, whose scores sum up to -0.0625.
+    assert by_score[0.6759375] == (["lumo", "zentro"], pytest.approx(-0.0625 / 9))
+    assert by_score[0.49425] == (["vexa"], 0.0)
 
 
 AS_OF = {
-    "2020-06-18 10:00:05": [1, 2, 2, 9],
-    "2020-06-18 10:05:00": [1, 2, 2, 3, 5, 6, 7, 9],
-    "2020-06-18 10:05:05": [3, 5, 6, 7, 8],
-    "2020-06-18 10:10:00": [8],
-    "2020-06-18 10:10:05": [],
-    "2020-06-18 10:20:05": [10, 11, 12, 13],
+    "2020-06-18 09:00:05": [1, 7],
+    "2020-06-18 09:05:00": [1, 2, 2, 4, 5, 7],
+    "2020-06-18 09:05:05": [2, 2, 4, 5],
+    "2020-06-18 09:10:05": [6],
+    "2020-06-18 09:10:10": [],
+    "2020-06-18 09:30:05": [8, 9, 10],
 }
 
 
