@@ -140,11 +140,12 @@ def plan_mix(
 def drawn_parts(places: DataFrame, slots: DataFrame, block_words: int = 128) -> DataFrame:
     """The parts of documents that the mix takes: ``source_no``, ``start``, ``id``, ``turn``, ``first_word``, ``last_word``.
 
-    Documents are cut where blocks begin and joined with the slots by block number.
+    Documents are cut where blocks begin and joined with the slots by block number.  Both sides grow with the
+    input, and their written tables are far smaller than their rows in memory, so neither is broadcast.
     """
     numbers = F.sequence(F.floor(F.col("start") / block_words), F.floor((F.col("start") + F.col("size") - 1) / block_words))
     parts = places.where("size > 0").select("source_no", "start", "id", "size", F.explode(numbers).alias("block"))
-    parts = parts.join(slots.select("source_no", "block", "turn"), ["source_no", "block"])
+    parts = parts.join(slots.select("source_no", "block", "turn").hint("merge"), ["source_no", "block"])
     first = F.greatest(F.col("block") * block_words - F.col("start"), F.lit(0))
     last = F.least((F.col("block") + 1) * block_words - F.col("start"), F.col("size")) - 1
     return parts.select("source_no", "start", "id", "turn", first.alias("first_word"), last.alias("last_word"))
@@ -160,7 +161,7 @@ def words_taken(docs: DataFrame, id_col: str = "doc_id", block_words: int = 128,
     parts = drawn_parts(places, slots, block_words)
     # Where a document begins in its source tells it from any other with words.
     taken = parts.groupBy("source_no", "start").agg(F.sum(F.expr("last_word - first_word + 1")).alias("taken"))
-    joined = places.where("size > 0").join(taken, ["source_no", "start"], "left").unionByName(places.where("size = 0"), True)
+    joined = places.where("size > 0").join(taken.hint("merge"), ["source_no", "start"], "left").unionByName(places.where("size = 0"), True)
     return joined.select(
         F.col("id").alias(id_col), "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken")
     )
