@@ -53,19 +53,25 @@ def exact_products(one: np.ndarray, two: np.ndarray) -> np.ndarray:
     return np.array([min(max(value, _LONG.min), _LONG.max) for value in products], dtype=np.int64)
 
 
+def rotated(ids: np.ndarray, vectors: np.ndarray, axes: np.ndarray):
+    """Vectors, longest first, ready to be searched: ids, components, leading ones along the axes, and lengths of all and of the rest."""
+    lengths = np.linalg.norm(vectors, axis=1)
+    order = np.argsort(-lengths, kind="stable")
+    ids, vectors, leading = ids[order], vectors[order], vectors.shape[1] * 3 // 4
+    turned = vectors @ axes
+    return ids, vectors, turned[:, :leading].copy(), lengths[order], np.linalg.norm(turned[:, leading:], axis=1)
+
+
 def search_block(queries, vectors, axes: np.ndarray, k: int, floors: np.ndarray, step: int = 512):
     """The ``k`` best of ``vectors`` for each query: places of the queries, ids and scores.
 
-    ``queries`` and ``vectors`` are pairs of ids and matrices.  Scores below a query's floor
-    are left out; a floor is minus infinity, or the k-th best score known from other vectors.
+    ``queries`` is a pair of ids and matrix, and ``vectors`` comes from :func:`rotated`.  Scores below a
+    query's floor are left out; a floor is minus infinity, or the k-th best score known from other vectors.
     """
-    (query_ids, q), (ids, x) = queries, vectors
-    leading = x.shape[1] * 3 // 4
-    order = np.argsort(-np.linalg.norm(x, axis=1), kind="stable")
-    ids, x = ids[order], x[order]
-    q_main, x_main = q @ axes, x @ axes
-    q_length, x_length = np.linalg.norm(q, axis=1), np.linalg.norm(x, axis=1)
-    q_rest, x_rest = np.linalg.norm(q_main[:, leading:], axis=1), np.linalg.norm(x_main[:, leading:], axis=1)
+    (query_ids, q), (ids, x, x_main, x_length, x_rest) = queries, vectors
+    leading = x_main.shape[1]
+    q_main, q_length = q @ axes, np.linalg.norm(q, axis=1)
+    q_rest = np.linalg.norm(q_main[:, leading:], axis=1)
     floors = floors.copy()
     best = (np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64))
     for first in range(0, len(x), step):
@@ -101,6 +107,7 @@ def largest_products(
     scale: float = 256.0,
     block_rows: int = 8192,
     query_rows: int = 1024,
+    stripe_blocks: int = 8,
 ) -> DataFrame:
     """The ``k`` rows with the largest inner product for every query: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
@@ -111,7 +118,9 @@ def largest_products(
     has its results repeated.  Scores beyond 64 bits are held to that range.
 
     Vectors are dealt into blocks by length.  Every query block meets the block of the longest
-    vectors first, which gives each query a floor; blocks too short to reach it are not visited.
+    vectors first, which gives each query a floor.  Up to ``stripe_blocks`` neighbouring blocks then form a
+    stripe, which one task holds while it reads the queries; stripes too short to reach a query's floor do not get it.
+    The queries are sent to the stripes by a shuffle, so only one block and one row for each stripe are ever broadcast.
     """
     whole = F.transform(finite_vector(vector_col), lambda x: F.floor(x * scale).cast("double"))
     vectors = vectors.select(F.col(id_col).cast("long").alias("id"), whole.alias("vector"), is_query.alias("query"))
@@ -121,39 +130,55 @@ def largest_products(
     width, spark = max(seen["width"] or 0, 1), vectors.sparkSession
     if not seen["n"]:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score long")
-    by_length = vectors.repartitionByRange(-(-seen["n"] // block_rows), F.desc("length"), "id")
+    ranges = -(-seen["n"] // block_rows)
+    by_length = vectors.repartitionByRange(ranges, F.desc("length"), "id")
     blocks = cut_lineage(pack_blocks(by_length.sortWithinPartitions(F.desc("length"), "id"), width, block_rows))
-    queries = vectors.where("query").repartition(-(-seen["n"] // (50 * query_rows)))
-    queries = cut_lineage(pack_blocks(queries, width, query_rows).toDF("query", "query_ids", "query_vectors", "query_length"))
+    query_parts = -(-seen["n"] // (50 * query_rows))
+    queries = pack_blocks(vectors.where("query").repartition(query_parts), width, query_rows)
+    queries = cut_lineage(queries.toDF("query", "query_ids", "query_vectors", "query_length"))
     axes = main_axes(blocks, width)
 
-    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for row in batch.itertuples():
-                own = unpack(row.query_ids, row.query_vectors)
-                floors = np.frombuffer(row.floors, np.float64) if row.floors else np.full(len(own[0]), -np.inf)
-                which, ids, scores = search_block(own, unpack(row.ids, row.vectors), axes, k, floors)
-                yield pd.DataFrame({"query": row.query, "place": which, "query_id": own[0][which], "vec_id": ids, "score": scores})
-
-    def floors_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def with_floors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row in batch.itertuples():
                 own = unpack(row.query_ids, row.query_vectors)
-                which, _, scores = search_block(own, unpack(row.ids, row.vectors), axes, k, np.full(len(own[0]), -np.inf))
                 floors = np.full(len(own[0]), -np.inf)
+                which, _, scores = search_block(own, rotated(*unpack(row.ids, row.vectors), axes), axes, k, floors)
                 rank = np.arange(len(which)) - np.searchsorted(which, which)
                 floors[which[rank == k - 1]] = scores[rank == k - 1]
-                yield pd.DataFrame({"query": row.query, "floors": [floors.tobytes()], "floor": floors.min()})
-
-    # Every query block meets every vector block in one of a number of stripes.
-    stripes = min(1000, -(-seen["n"] // block_rows))
-    striped = blocks.withColumn("stripe", F.pmod(F.xxhash64("block"), F.lit(stripes)).cast("int"))
-    longest = blocks.orderBy(F.desc("length"), "block").limit(1).withColumn("stripe", F.lit(0))
-    first = queries.withColumn("stripe", F.lit(0)).join(longest, "stripe")
-    first = first.select("query", "query_ids", "query_vectors", "ids", "vectors").repartition(queries.rdd.getNumPartitions())
-    floors = cut_lineage(first.mapInPandas(floors_of, "query long, floors binary, floor double"))
-    every = queries.withColumn("stripe", F.explode(F.sequence(F.lit(0), F.lit(stripes - 1)))).join(striped, "stripe")
-    every = every.join(floors, "query").where("query_length * length * (1 + 1e-9) + 1e-6 >= floor")
-    found = every.select("query", "query_ids", "query_vectors", "ids", "vectors", "floors").repartition(stripes).mapInPandas(search, _RESULTS)
+                found = {"query": row.query, "ids": [row.query_ids], "vectors": [row.query_vectors], "length": row.query_length}
+                yield pd.DataFrame(found | {"floors": [floors.tobytes()], "floor": floors.min()})
+
+    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        stripe, held, ready = None, [], None
+        for batch in batches:
+            for row in batch.itertuples():
+                if row.stripe != stripe:
+                    stripe, held, ready = row.stripe, [], None
+                if row.query < 0:
+                    held.append(unpack(row.ids, row.vectors))
+                    continue
+                if ready is None:
+                    ready, held = rotated(*[np.concatenate(parts) for parts in zip(*held, strict=True)], axes), []
+                own = unpack(row.ids, row.vectors)
+                which, ids, scores = search_block(own, ready, axes, k, np.frombuffer(row.floors, np.float64))
+                yield pd.DataFrame({"query": row.query, "place": which, "query_id": own[0][which], "vec_id": ids, "score": scores})
+
+    # Every query block meets the one block that holds the longest vectors.
+    longest = blocks.select(F.max_by("block", "length")).first()[0]
+    longest = blocks.where(F.col("block") == longest).select("ids", "vectors")
+    first = queries.repartition(query_parts).crossJoin(F.broadcast(longest))
+    floors = "query long, ids binary, vectors binary, length double, floors binary, floor double"
+    queries = cut_lineage(first.mapInPandas(with_floors, floors))
+
+    # Few vectors still make a stripe for every core.  A block's number begins with that of its range of lengths.
+    stripes = min(ranges, max(-(-ranges // stripe_blocks), 3 * spark.sparkContext.defaultParallelism))
+    blocks = blocks.withColumn("stripe", F.floor(F.shiftright("block", 33) * stripes / ranges).cast("int"))
+    lengths = blocks.groupBy("stripe").agg(F.max("length").alias("longest"))
+    reached = F.col("length") * F.col("longest") * (1 + 1e-9) + 1e-6 >= F.col("floor")
+    asked = queries.join(F.broadcast(lengths), reached).select("stripe", "query", "ids", "vectors", "floors")
+    held = blocks.select("stripe", F.lit(-1).cast("long").alias("query"), "ids", "vectors", F.lit(None).cast("binary").alias("floors"))
+    dealt = held.union(asked).repartitionById(stripes, F.col("stripe")).sortWithinPartitions("stripe", "query")
+    found = dealt.mapInPandas(search, _RESULTS)
     rank = F.row_number().over(Window.partitionBy("query", "place").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

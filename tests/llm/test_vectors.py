@@ -77,3 +77,13 @@ def test_vector_links_and_components(spark):
     assert (links <= true).all() and links.sum() >= 0.97 * true.sum()
     assert np.mean([got[i + 5]["component_id"] == root[i] + 5 for i in range(len(rows))]) > 0.99
     assert near_duplicate_vectors(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_queries_are_not_broadcast_to_every_block(spark):
+    """The search's plan sends queries to the vectors by a shuffle, whatever Spark takes their size to be."""
+    frame = spark.createDataFrame([(i, row.tolist(), "x") for i, row in enumerate(vectors(600, 2))], SCHEMA)
+    found = largest_products(frame, F.lit(True), block_rows=50, query_rows=20)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    joins = [line for line in plan.splitlines() if " Join " in line or line.lstrip(" :+-").startswith("Join")]
+    assert joins and all("rightHint=(strategy=broadcast)" in line for line in joins)
+    assert "explode" not in plan
