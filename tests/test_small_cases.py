@@ -1,10 +1,12 @@
 """Hand-worked cases for parsing, token counts, table edits and communities."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
 from brandpulse.algorithms import louvain, modularity
-from brandpulse.algorithms.louvain import undirected_edges
+from brandpulse.algorithms.louvain import _level_links, _one_level, undirected_edges
 from brandpulse.operators import analytics, tables
 from brandpulse.operators.tables import VersionedTable
 from brandpulse.session import new_run_folder
@@ -156,3 +158,23 @@ def test_spread_only_widens_narrow_inputs(spark):
     wide = spark.range(0, 100, 1, cores + 3)
     assert spread(wide) is wide
     assert sorted(r.id for r in spread(narrow).collect()) == list(range(100))
+
+
+def test_louvain_knows_the_modularity_after_moves_without_reading_all_edges(spark):
+    draw = random.Random(5)
+    pairs = {tuple(sorted(draw.sample(range(30), 2))) for _ in range(90)}
+    edges = undirected_edges(spark.createDataFrame([(a, b, float(draw.randint(1, 4))) for a, b in pairs], "src long, dst long, w double"), "w")
+    rows = edges.collect()
+    two_m = sum(row.w for row in rows)
+    degree = {row.src: 0.0 for row in rows}
+    for row in rows:
+        degree[row.src] += row.w
+    # Even and odd vertices take turns, so that many neighbours move at once.
+    state = [(v, k, 7 if v % 2 else 0, v) for v, k in degree.items()]
+    nodes = spark.createDataFrame(state, "vid long, k double, turns long, comm long")
+    links = _level_links(edges, nodes)
+    found, _, inside, moves = _one_level(links, nodes, 0.0, two_m, 3)
+    comm = {row.vid: row.comm for row in found.collect()}
+    links.unpersist()
+    assert moves > 0
+    assert inside == sum(row.w for row in rows if comm[row.src] == comm[row.dst])
