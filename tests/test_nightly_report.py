@@ -24,3 +24,15 @@ def test_report_agrees_with_single_jobs(spark, data_root, scale):
         assert row["score"] == pytest.approx(scores[f"c:{name}"])
         assert row["avg_sentiment"] == pytest.approx(sum(known) / len(known))
         assert row["n_positive"] + row["n_neutral"] + row["n_negative"] == len({path["hashtag"] for path in own})
+
+
+def test_pruned_tables_count_posts_in_written_edges(spark, tmp_path):
+    """The log is not read again for the edges that decide what is pruned."""
+    # Posts made up for the test: two share a hashtag, and one has another to itself.
+    columns = ["CAST(id AS string) AS id", "'zentro' AS company", "0 AS company_pos", "0.5D AS sentiment", "id AS retweet_count"]
+    tags = "IF(id = 0, array('#a', '#b'), array('#a')) AS hashtags"
+    log = spark.range(2).selectExpr(*columns, "timestamp_seconds(id) AS ts", tags)
+    log.write.parquet(f"{tmp_path}/mention_log.parquet")
+    graph = algorithms.pruned_log_graph(spark, str(tmp_path))
+    assert not any("mention_log" in path for path in graph.contains.inputFiles())
+    assert sorted(tuple(row) for row in graph.contains.select("post_id", "hashtag").collect()) == [("0", "#a"), ("1", "#a")]
