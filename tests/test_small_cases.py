@@ -1,11 +1,13 @@
 """Hand-worked cases for parsing, token counts, table edits and communities."""
 
 import random
+import sys
 
 import pytest
 from pyspark.sql import functions as F
 
 from brandpulse.algorithms import louvain, modularity
+from brandpulse.algorithms.lineage import cut_lineage
 from brandpulse.algorithms.louvain import _level_links, _one_level, undirected_edges
 from brandpulse.operators import analytics, tables
 from brandpulse.operators.tables import VersionedTable
@@ -178,3 +180,20 @@ def test_louvain_knows_the_modularity_after_moves_without_reading_all_edges(spar
     links.unpersist()
     assert moves > 0
     assert inside == sum(row.w for row in rows if comm[row.src] == comm[row.dst])
+
+
+def test_pagerank_scores_only_vertices_with_incoming_edges_in_its_loop(spark, monkeypatch):
+    module, written = sys.modules["brandpulse.algorithms.pagerank"], []
+
+    def counted(df, *metrics):
+        written.append(df.count())
+        return cut_lineage(df, *metrics)
+
+    monkeypatch.setattr(module, "cut_lineage", counted)
+    edges = spark.createDataFrame([(f"p{i}", "x") for i in range(20)] + [("x", "c"), ("p0", "c")], "src string, dst string")
+    vertices = edges.selectExpr("src AS vid").union(edges.selectExpr("dst")).distinct()
+    scores = dict(module.pagerank(vertices, edges).collect())
+    x = 0.15 + 0.85 * (19 * 0.15 + 0.15 / 2)
+    assert scores["x"] == pytest.approx(x) and scores["p3"] == 0.15 and len(scores) == 22
+    assert scores["c"] == pytest.approx(0.15 + 0.85 * (x + 0.15 / 2))
+    assert set(written) == {2}
