@@ -200,6 +200,8 @@ def remove_passages(docs: DataFrame, passages: DataFrame, id_col: str = "doc_id"
     def without(texts: pd.Series, spans: pd.Series) -> pd.Series:
         return pd.Series([cut_words(text, own) for text, own in zip(texts, spans, strict=True)], dtype=object)
 
+    # Spark would cut every text once more to filter by the result, in a second Python worker for each task.
+    without = without.asNondeterministic()
     touched = F.col("_passages").isNotNull() & F.col(text_col).isNotNull()
     cut = joined.where(touched).withColumn(text_col, without(text_col, "_passages")).where(F.col(text_col) != "")
     rest = joined.where(~touched)

@@ -117,6 +117,15 @@ def test_shared_passages_are_found_anywhere_and_cut(spark):
         assert cleaned[i] == kept
 
 
+def test_removing_passages_cuts_each_text_once(spark):
+    docs = spark.createDataFrame([(1, "a b c d"), (2, "a b"), (3, "a b"), (4, None)], "doc_id long, text string")
+    passages = spark.createDataFrame([(1, 1, 2), (2, 0, 1), (4, 0, 1)], "doc_id long, first_word long, last_word long")
+    cut = remove_passages(docs, passages)
+    assert {tuple(row) for row in cut.collect()} == {(1, "a d"), (3, "a b"), (4, None)}
+    # Each evaluation takes a Python worker of its own in every task.
+    assert cut._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
+
+
 def test_passages_are_found_beside_a_common_phrase(spark):
     # Of many phrases, the one that is the smallest of nearly every paragraph in both bands.
     text = words("phrases", 300_000)
