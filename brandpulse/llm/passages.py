@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -21,6 +22,7 @@ from brandpulse.algorithms.lineage import cut_lineage
 from brandpulse.llm.components import connected_components
 from brandpulse.llm.hashing import mix, run_hashes, shingle_hashes, text_slices, word_hashes
 from brandpulse.llm.near_duplicates import with_similarity
+from brandpulse.session import shuffle_files_removed
 
 SHINGLE = 5
 _WORD = re.compile(r"[^\x20\x09-\x0d]+")
@@ -83,7 +85,15 @@ def shared_passages(
     Null and short texts share nothing.  Rows with a null id are left out.  Rows with the
     same id count as one document, and repetition inside a document is left alone.
     Other columns are ignored.
+
+    The result is a written table, and so are the steps on the way.  Each step's shuffle files go when its table
+    is there, so that the disk holds those of one step at a time.
     """
+    with shuffle_files_removed(docs.sparkSession):
+        return cut_lineage(_shared_passages(docs, id_col, text_col, window, bands, similarity))
+
+
+def _shared_passages(docs: DataFrame, id_col: str, text_col: str, window: int, bands: int, similarity: float) -> DataFrame:
     docs = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text")).where("doc IS NOT NULL")
     doc_field = T.StructField("doc", docs.schema["doc"].dataType)
 
@@ -107,9 +117,7 @@ def shared_passages(
         F.min("doc").alias("first"), F.min_by("start", "doc").alias("start"), F.max("doc").alias("last"), *[F.min(name).alias(name) for name in names]
     )
     texts = cut_lineage(texts)
-    members = texts.select(F.col("digest").alias("id"), "first", "start", "last", F.explode(F.array(*names)).alias("band"))
-    crowds = members.groupBy("band").agg(F.count(F.lit(1)).alias("n"), F.min("first").alias("low"), F.max("last").alias("high"))
-    members = cut_lineage(members.join(crowds.where("n > 1 AND low < high").select("band", "n"), "band"))
+    members = reduce(DataFrame.union, [cut_lineage(_colliding(texts, name)) for name in names])
     places = members.select("id", "first", "start", "last").distinct()
 
     def across_documents(links: DataFrame) -> DataFrame:
@@ -130,7 +138,7 @@ def shared_passages(
     runs = sets.select("id", F.explode("runs").alias("run")).join(places, "id")
     common = runs.groupBy("run").agg(F.min("id").alias("b"), F.min("first").alias("low"), F.max("last").alias("high"))
     alike = runs.join(common.where("low < high"), "run").select(F.col("id").alias("a"), "b")
-    linked = connected_components(across_documents(near).union(alike))
+    linked = connected_components(cut_lineage(across_documents(near)).union(cut_lineage(alike)))
 
     shared = texts.join(linked, texts["digest"] == linked["node"], "left").where("component IS NOT NULL OR first < last")
     shared = cut_lineage(shared.select("digest", "first", F.coalesce("component", "digest").alias("component")))
@@ -149,6 +157,13 @@ def shared_passages(
     return spans.select(F.col("doc").alias(id_col), "first_word", "last_word", "first_id")
 
 
+def _colliding(texts: DataFrame, name: str) -> DataFrame:
+    """The paragraphs that share their MinHash ``name`` with another one, where several documents have them: ``band`` is that hash."""
+    members = texts.select(F.col("digest").alias("id"), "first", "start", "last", F.col(name).alias("band"))
+    crowds = members.groupBy("band").agg(F.count(F.lit(1)).alias("n"), F.min("first").alias("low"), F.max("last").alias("high"))
+    return members.join(crowds.where("n > 1 AND low < high").select("band"), "band")
+
+
 def _shingle_sets(docs: DataFrame, places: DataFrame, window: int, run: int) -> DataFrame:
     """The packed distinct ``shingles`` of paragraphs by ``id``, and hashes of their ``runs`` of ``run`` words, in a written table.
 
@@ -198,14 +213,16 @@ def remove_passages(docs: DataFrame, passages: DataFrame, id_col: str = "doc_id"
 
     @F.pandas_udf("string")
     def without(texts: pd.Series, spans: pd.Series) -> pd.Series:
-        return pd.Series([cut_words(text, own) for text, own in zip(texts, spans, strict=True)], dtype=object)
+        cut = [None if text is None else cut_words(text, own) for text, own in zip(texts, spans, strict=True)]
+        return pd.Series(cut, dtype=object)
 
     # Spark would cut every text once more to filter by the result, in a second Python worker for each task.
     without = without.asNondeterministic()
+    # One pass over all documents, so that their texts are shuffled once; only those with passages go to Python.
     touched = F.col("_passages").isNotNull() & F.col(text_col).isNotNull()
-    cut = joined.where(touched).withColumn(text_col, without(text_col, "_passages")).where(F.col(text_col) != "")
-    rest = joined.where(~touched)
-    return rest.select(*docs.columns).union(cut.select(*docs.columns))
+    cut = joined.withColumn("_cut", without(F.when(touched, F.col(text_col)), "_passages"))
+    cut = cut.where(~touched | (F.col("_cut") != ""))
+    return cut.withColumn(text_col, F.when(touched, F.col("_cut")).otherwise(F.col(text_col))).select(*docs.columns)
 
 
 def cut_words(text: str, spans, keep: bool = False) -> str:

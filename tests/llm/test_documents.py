@@ -1,6 +1,7 @@
 """Near-duplicates, shared passages, licences and languages on invented texts, odd rows included."""
 
 import random
+import time
 
 import numpy as np
 import pytest
@@ -126,6 +127,28 @@ def test_removing_passages_cuts_each_text_once(spark):
     assert cut._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
 
 
+def test_removing_passages_shuffles_the_texts_once(spark):
+    docs = spark.createDataFrame([(1, "a b c d"), (2, "a b")], "doc_id long, text string").hint("merge")
+    passages = spark.createDataFrame([(1, 1, 2)], "doc_id long, first_word long, last_word long")
+    plan = remove_passages(docs, passages)._jdf.queryExecution().executedPlan().toString()
+    # One exchange for the texts, and one for the passages.
+    assert plan.count("Exchange hashpartitioning") == 2
+
+
+def test_finding_passages_leaves_no_shuffle_files(spark):
+    tracker = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    shuffled = lambda: {path for path in map(str, tracker.getAllFiles().mkString("\n").split("\n")) if "/shuffle_" in path}
+    before = shuffled()
+    passage = " ".join(words("left", 60))
+    docs = spark.createDataFrame([(i, f"{' '.join(words(f'g{i}', 30))} {passage}") for i in range(3)], "doc_id long, text string")
+    found = shared_passages(docs)
+    until = time.monotonic() + 20
+    while shuffled() - before and time.monotonic() < until:
+        time.sleep(0.2)
+    assert not shuffled() - before
+    assert {row["doc_id"] for row in found.collect()} == {1, 2}
+
+
 def test_passages_are_found_beside_a_common_phrase(spark):
     # Of many phrases, the one that is the smallest of nearly every paragraph in both bands.
     text = words("phrases", 300_000)
